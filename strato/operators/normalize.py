@@ -5,9 +5,11 @@ timestamp, drop) and works on batch and streaming DataFrames alike, since it
 only needs a ``value`` column.  Parsing is lenient and never fails the job: a
 message that cannot be read yields nulls and is dropped by the validity rule.
 
-The JSON is parsed exactly once.  Selecting ``inline(array(from_json(...)))``
-puts the parse in a generator node, which the optimizer does not copy into the
-validity filter the way it copies a plain projected ``from_json``.
+The typed parse runs once per message.  Selecting ``inline(array(from_json(...)))``
+puts it in a generator node, which the optimizer does not copy into the
+validity filter the way it copies a plain projected ``from_json``.  A cheap
+text-only probe in front of it decides whether the value is one complete JSON
+object at all.
 """
 
 from __future__ import annotations
@@ -22,8 +24,6 @@ from strato.functions.fields import (
     CLEAN_COLUMNS,
     ENVELOPE_FIELDS,
     ENVELOPE_SCHEMA,
-    MAX_EPOCH_SECONDS,
-    MIN_EPOCH_SECONDS,
     RAIN_CLEAN_COLUMNS,
 )
 
@@ -99,28 +99,3 @@ def normalize_with_metadata(df: DataFrame, ingestion_time: Column | None = None)
 def normalize_feed(df: DataFrame, ingestion_time: Column | None = None) -> DataFrame:
     """The clean feed: one row per raw message that has a city, a temperature and a valid time."""
     return normalize_messages(df, (), ingestion_time)
-
-
-# Reasons a raw message is dropped, in the order they are checked.
-DROP_REASONS = ("not_object", "no_city", "no_temperature", "no_time", "time_out_of_range")
-
-
-def classify_messages(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Every message with ``reason``: null when the normalizer keeps it, else the first cause.
-
-    Parses twice: once against the envelope schema (as the normalizer does) and
-    once with a text-only probe that tells syntax errors from mistyped fields.
-    """
-    text = F.col("value").cast("string")
-    parsed = F.from_json(text, ENVELOPE_SCHEMA)
-    staged = df.select(*keep, is_json_object(text).alias("_object"), F.inline(F.array(parsed)))
-    ot = F.col("data.observationTime")
-    temp = F.col("data.temperature")
-    reason = (
-        F.when(~F.col("_object"), F.lit("not_object"))
-        .when(F.col("location.name").isNull(), F.lit("no_city"))
-        .when(temp.isNull() | F.isnan(temp), F.lit("no_temperature"))
-        .when(ot.isNull(), F.lit("no_time"))
-        .when(~ot.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.lit("time_out_of_range"))
-    )
-    return staged.select(*keep, reason.alias("reason"))
