@@ -34,7 +34,9 @@ def is_json_object(text: Column | str) -> Column:
     Spark's parser decides: single quotes and bare ``NaN``/``Infinity`` are accepted.
     """
     probe = F.from_json(_col(text), _SYNTAX_PROBE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    return F.coalesce(probe.isNotNull() & probe["_corrupt_record"].isNull(), F.lit(False))
+    # One-element array, so the probe is parsed once although it is tested twice.
+    ok = F.exists(F.array(probe), lambda p: p.isNotNull() & p["_corrupt_record"].isNull())
+    return F.coalesce(ok, F.lit(False))
 
 
 def rain_fallback(one_hour: Column | str, three_hour: Column | str) -> Column:

@@ -23,7 +23,7 @@ from strato.operators.normalize import normalize_feed as _normalize
 from strato.operators.normalize import normalize_with_metadata
 from strato.operators.provider import check_responses, envelope_messages, reshape_columns
 from strato.plans.storage import overwrite_partitions, upsert, write_table
-from strato.plans.workspace import run_folder, ship_package
+from strato.plans.workspace import run_folder, shared_folder, ship_package
 from strato.sources import tables
 
 # ---------------------------------------------------------------- inputs
@@ -199,7 +199,7 @@ def hourly_resample_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sigma_clipped_daily_temperature(spark: SparkSession, sf_dir: str) -> DataFrame:
-    ship_package(spark)
+    shared_folder(spark)
     return summaries.sigma_clipped_daily_temperature(merged_record(spark, sf_dir))
 
 
