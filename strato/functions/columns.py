@@ -8,7 +8,7 @@ hours are computed from epoch seconds rather than from ``to_date`` or
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strato.functions.fields import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
@@ -39,6 +39,16 @@ def is_json_object(text: Column | str) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def with_evaluated_once(df: DataFrame, *columns: Column) -> DataFrame:
+    """Add ``columns`` (each aliased) through a generator node, so each is computed once per row.
+
+    Later projections and filters refer to the results as plain columns; the
+    optimizer never copies an expensive expression such as a JSON parse into
+    each place that uses it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
+
+
 def rain_fallback(one_hour: Column | str, three_hour: Column | str) -> Column:
     """One-hour rain unless it is missing or zero, else three-hour rain (not divided)."""
     return F.coalesce(F.nullif(_col(one_hour), F.lit(0.0)), _col(three_hour))

@@ -29,10 +29,11 @@ def parse_responses(df: DataFrame, body: str = "body") -> DataFrame:
     of the wrong JSON type nulls only that field.
     """
     text = F.col(body)
-    well_formed = is_json_object(text)
-    return df.withColumn("well_formed", well_formed).withColumn(
-        "provider", F.when(F.col("well_formed"), F.from_json(text, PROVIDER_SCHEMA))
-    )
+    # Each parse sits in its own generator node, which the optimizer does not
+    # copy into later filters and projections, so a body is parsed once.
+    probed = df.select("*", F.inline(F.array(F.struct(is_json_object(text).alias("well_formed")))))
+    typed = F.when(F.col("well_formed"), F.from_json(text, PROVIDER_SCHEMA)).alias("provider")
+    return probed.select("*", F.inline(F.array(F.struct(typed))))
 
 
 def reject_reason(status: Column | str = "status") -> Column:

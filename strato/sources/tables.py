@@ -14,9 +14,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Split a scan that plans fewer partitions than the cluster has cores.
+
+    A large table already scans as many splits and is returned unchanged; a
+    small file stored as one row group would otherwise run every following
+    narrow step (JSON parsing included) in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One stored table of ``folder`` by name."""
-    return spark.read.parquet(table_path(folder, name))
+    """One stored table of ``folder`` by name, spread over the cluster's cores when it is small."""
+    return spread(spark.read.parquet(table_path(folder, name)))
 
 
 def raw_feed(spark: SparkSession, folder: str) -> DataFrame:
