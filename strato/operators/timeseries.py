@@ -127,7 +127,8 @@ def rain_spells(df: DataFrame, max_gap_seconds: int = 3 * SECONDS_PER_HOUR) -> D
         | ~F.col("prev__rain")
         | (seconds_between("event_time", "prev_event_time") > max_gap_seconds)
     )
-    marked = seq.withColumn("_start", F.when(starts, F.col("event_time")))
+    # Read twice by fill_forward (rows and per-bucket summary): materialize once.
+    marked = seq.withColumn("_start", F.when(starts, F.col("event_time"))).checkpoint()
     filled = fill_forward(marked, ["city"], ["event_time"], "_b", "_start", "spell_start").filter("_rain")
     return filled.groupBy("city", "spell_start").agg(
         F.max("event_time").alias("spell_end"),

@@ -39,12 +39,20 @@ def clean_feed_with_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
     return normalize_with_metadata(tables.raw_feed(spark, sf_dir))
 
 
-def merged_record(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """History and clean feed merged: one row per (city, event_time), clean columns only."""
+def merged_record(spark: SparkSession, sf_dir: str, materialize: bool = False) -> DataFrame:
+    """History and clean feed merged: one row per (city, event_time), clean columns only.
+
+    With ``materialize`` the result is checkpointed to the shared folder once,
+    for jobs that read it along several branches; parsing and merging the
+    feed again per branch would cost more than one write.
+    """
     merged = history.merge_feed_into_history(
         tables.observation_history(spark, sf_dir), clean_feed_with_metadata(spark, sf_dir)
-    )
-    return merged.select(*CLEAN_COLUMNS)
+    ).select(*CLEAN_COLUMNS)
+    if materialize:
+        shared_folder(spark)
+        return merged.checkpoint()
+    return merged
 
 
 def checked_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -187,7 +195,7 @@ def wind_summary_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def city_day_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return summaries.city_day_completeness(merged_record(spark, sf_dir))
+    return summaries.city_day_completeness(merged_record(spark, sf_dir, materialize=True))
 
 
 def daily_extremes_top_k(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
@@ -200,19 +208,19 @@ def hourly_resample_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sigma_clipped_daily_temperature(spark: SparkSession, sf_dir: str) -> DataFrame:
     shared_folder(spark)
-    return summaries.sigma_clipped_daily_temperature(merged_record(spark, sf_dir))
+    return summaries.sigma_clipped_daily_temperature(merged_record(spark, sf_dir, materialize=True))
 
 
 def observation_gaps(spark: SparkSession, sf_dir: str, gap_seconds: int = 3 * 3600) -> DataFrame:
-    return timeseries.observation_gaps(merged_record(spark, sf_dir), gap_seconds)
+    return timeseries.observation_gaps(merged_record(spark, sf_dir, materialize=True), gap_seconds)
 
 
 def rolling_24h_temperature(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return timeseries.rolling_24h_temperature(merged_record(spark, sf_dir))
+    return timeseries.rolling_24h_temperature(merged_record(spark, sf_dir, materialize=True))
 
 
 def rain_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return timeseries.rain_spells(merged_record(spark, sf_dir))
+    return timeseries.rain_spells(merged_record(spark, sf_dir, materialize=True))
 
 
 def late_arrival_report(spark: SparkSession, sf_dir: str, lateness_seconds: int = 3600) -> DataFrame:
@@ -331,7 +339,7 @@ def place_region_clusters(spark: SparkSession, sf_dir: str, k: int = 8) -> DataF
 
 def next_hour_temperature_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     ship_package(spark)
-    return models.next_hour_temperature_forecast(merged_record(spark, sf_dir))
+    return models.next_hour_temperature_forecast(merged_record(spark, sf_dir, materialize=True))
 
 
 def rain_nowcast_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -339,7 +347,7 @@ def rain_nowcast_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     from strato.plans.workspace import shared_folder
 
     shared_folder(spark)
-    record = merged_record(spark, sf_dir).checkpoint()
+    record = merged_record(spark, sf_dir, materialize=True)
     current = history.latest_per_city(history.history_candidates(record)).select(*CLEAN_COLUMNS)
     return models.rain_nowcast_classifier(record, current)
 
