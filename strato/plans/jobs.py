@@ -93,6 +93,10 @@ def clean_archive_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*CLEAN_COLUMNS, "event_date")
 
 
+def _utc_midnight(day: _dt.date) -> _dt.datetime:
+    return _dt.datetime(day.year, day.month, day.day, tzinfo=_dt.timezone.utc)
+
+
 def backfill_normalize_range(
     spark: SparkSession,
     sf_dir: str,
@@ -107,11 +111,13 @@ def backfill_normalize_range(
     rows of other broker dates are untouched and a second run writes the same
     rows.  Without dates, the whole span of the feed is re-run.
     """
-    raw = tables.raw_feed(spark, sf_dir).withColumn("_msg_date", utc_day("msg_time"))
+    raw = tables.raw_feed(spark, sf_dir)
+    # Plain timestamp bounds, so the range reaches the Parquet scan as pushed filters.
     if start is not None:
-        raw = raw.filter(F.col("_msg_date") >= F.lit(start))
+        raw = raw.filter(F.col("msg_time") >= F.lit(_utc_midnight(start)))
     if end is not None:
-        raw = raw.filter(F.col("_msg_date") <= F.lit(end))
+        raw = raw.filter(F.col("msg_time") < F.lit(_utc_midnight(end + _dt.timedelta(days=1))))
+    raw = raw.withColumn("_msg_date", utc_day("msg_time"))
     from strato.operators.normalize import normalize_messages
 
     rows = normalize_messages(raw, ("_msg_date",)).select(

@@ -149,3 +149,19 @@ def test_plan_parses_once_without_exchange_or_python(spark, sf001):
     plan = normalize_feed(raw)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 2
     assert "Exchange" not in plan and "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_scan_reads_only_the_payload(spark, sf001):
+    raw = spark.read.parquet(os.path.join(sf001, "raw_feed.parquet"))
+    plan = normalize_feed(raw)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<value:binary>" in plan
+
+
+def test_broker_range_is_pushed_to_the_scan(spark, sf001):
+    import datetime as dt
+
+    raw = spark.read.parquet(os.path.join(sf001, "raw_feed.parquet"))
+    start = dt.datetime(2025, 3, 10, tzinfo=dt.timezone.utc)
+    df = normalize_feed(raw.filter(F.col("msg_time") >= F.lit(start)))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(msg_time" in plan
