@@ -55,24 +55,31 @@ def read_raw_stream(
     starting_offsets: str = "latest",
     max_messages_per_batch: int | None = None,
     max_files_per_batch: int | None = None,
+    min_partitions: int | None = None,
     schema: T.StructType = RAW_MESSAGE_SCHEMA,
 ) -> DataFrame:
     """Subscribe to raw messages.
 
     Kafka starts at ``starting_offsets`` on a first run (the checkpoint decides
-    afterwards) and caps each batch with ``maxOffsetsPerTrigger``.  A folder
-    source reads its whole backlog on a first run and caps batches by files.
+    afterwards), caps each batch with ``maxOffsetsPerTrigger`` and splits topic
+    partitions into at least ``min_partitions`` tasks.  A folder source reads
+    its whole backlog on a first run and caps batches by files; with
+    ``min_partitions`` its rows are spread round-robin over that many tasks
+    (one shuffle per batch, worth it only when files are few and large).
     """
     if source.kind == "kafka":
         r = spark.readStream.format("kafka").options(**source.options).option("subscribe", source.location)
         r = r.option("startingOffsets", starting_offsets)
         if max_messages_per_batch:
             r = r.option("maxOffsetsPerTrigger", str(max_messages_per_batch))
+        if min_partitions:
+            r = r.option("minPartitions", str(min_partitions))
         return _kafka_messages(r.load())
     r = spark.readStream.schema(schema).format(source.format).options(**source.options)
     if max_files_per_batch:
         r = r.option("maxFilesPerTrigger", str(max_files_per_batch))
-    return r.load(source.location)
+    df = r.load(source.location)
+    return df.repartition(min_partitions) if min_partitions else df
 
 
 def read_table_stream(spark: SparkSession, source: Endpoint, schema: T.StructType) -> DataFrame:
@@ -90,6 +97,20 @@ def stream_writer(df: DataFrame, sink: Endpoint, checkpoint: str) -> DataStreamW
     return w.option("checkpointLocation", checkpoint).outputMode("append")
 
 
+def write_clean_stream(clean: DataFrame, sink: Endpoint, checkpoint: str) -> DataStreamWriter:
+    """Writer appending clean rows to ``sink`` as compact JSON messages (nulls omitted), not yet started."""
+    from strato.functions.codecs import encode_clean
+
+    return stream_writer(encode_clean(clean), sink, checkpoint)
+
+
+def publish_raw(envelopes: DataFrame, sink: Endpoint) -> None:
+    """Publish flat envelope rows to the raw topic as UTF-8 JSON with nulls kept and no key."""
+    from strato.operators.provider import envelope_messages
+
+    publish(envelope_messages(envelopes), sink)
+
+
 def publish(df: DataFrame, sink: Endpoint) -> None:
     """Batch-publish messages: Kafka gets only ``value`` (no key); a folder gets the rows appended.
 
