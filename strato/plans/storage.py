@@ -78,8 +78,7 @@ def upsert(
     columns = list(updates.columns)
     existing = try_read(spark, path, updates.schema)
     if existing is None:
-        fresh = keep_last(updates, keys, order).checkpoint()
-        write_table(fresh, path, [partition_by] if partition_by else (), mode="overwrite")
+        write_table(keep_last(updates, keys, order), path, [partition_by] if partition_by else (), mode="overwrite")
         return
     if partition_by:
         touched = [r[0] for r in updates.select(partition_by).distinct().collect()]
