@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from reference_normalizer import drop_reason, normalize
+from brute_force_normalizer import drop_reason, normalize
 from strato.functions.fields import CLEAN_COLUMNS
 from strato.operators.feed_quality import classify_messages
 from strato.operators.normalize import normalize_feed

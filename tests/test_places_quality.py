@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reference_normalizer import DATA, LOCATION, decode_object, normalize, typed
+from brute_force_normalizer import DATA, LOCATION, decode_object, normalize, typed
 from strato.functions.codecs import decode_clean, encode_clean
 from strato.functions.fields import CLEAN_COLUMNS, CLEAN_SCHEMA
 from strato.operators import approx, feed_quality, places, sweeps

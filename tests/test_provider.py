@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from reference_normalizer import typed
+from brute_force_normalizer import typed
 from strato.functions.fields import ENVELOPE_SCHEMA, FLAT_ENVELOPE_COLUMNS
 from strato.operators.provider import check_responses, envelope_messages, reshape_responses
 
