@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strato.functions.codecs import encode_raw, envelope_struct
-from strato.functions.columns import is_json_object, rain_fallback
+from strato.functions.columns import is_json_object, rain_fallback, with_evaluated_once
 from strato.functions.fields import ENVELOPE_FIELDS, FLAT_ENVELOPE_COLUMNS, PROVIDER_SCHEMA
 
 # Why a response is rejected, in the order the checks apply.
@@ -92,3 +92,53 @@ def envelope_messages(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def flat_envelope(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Select the flat envelope columns in order."""
     return df.select(*keep, *FLAT_ENVELOPE_COLUMNS)
+
+
+# Provider paths the reshape reads, in body order.
+PROVIDER_PATHS: tuple[tuple[str, ...], ...] = (
+    ("dt",), ("main", "temp"), ("main", "feels_like"), ("main", "temp_min"), ("main", "temp_max"),
+    ("main", "humidity"), ("main", "pressure"), ("wind", "speed"), ("wind", "deg"), ("wind", "gust"),
+    ("rain", "1h"), ("rain", "3h"), ("clouds", "all"), ("visibility",),
+)
+_SECTION_MAPS = "main map<string,string>, wind map<string,string>, rain map<string,string>, clouds map<string,string>"
+
+
+def provider_field_coverage(checked: DataFrame, body: str = "body") -> DataFrame:
+    """Per provider field read by the reshape, over accepted responses: how often it is present and mistyped.
+
+    ``present`` counts answers carrying a non-null JSON value at that path;
+    ``mistyped`` those whose value the declared type cannot hold (it then
+    reaches the envelope as null).  A field missing from many answers, or
+    drifting in type, shows up here before it shows up as nulls downstream.
+    """
+    accepted = checked.filter(F.col("reject_reason").isNull())
+    maps = with_evaluated_once(
+        accepted.select(body, "provider"),
+        F.from_json(F.col(body), "map<string,string>").alias("_top"),
+        F.from_json(F.col(body), _SECTION_MAPS).alias("_sec"),
+    )
+
+    def raw(path: tuple[str, ...]) -> Column:
+        return F.col("_top")[path[0]] if len(path) == 1 else F.col("_sec")[path[0]][path[1]]
+
+    def typed(path: tuple[str, ...]) -> Column:
+        return _provider_value(path)
+
+    stats = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(".".join(p)).alias("field"),
+                    raw(p).isNotNull().alias("present"),
+                    (raw(p).isNotNull() & typed(p).isNull()).alias("mistyped"),
+                )
+                for p in PROVIDER_PATHS
+            ]
+        )
+    )
+    per_field = maps.select(stats.alias("s")).groupBy(F.col("s.field").alias("field")).agg(
+        F.count("*").alias("responses"),
+        F.count(F.when(F.col("s.present"), 1)).alias("present"),
+        F.count(F.when(F.col("s.mistyped"), 1)).alias("mistyped"),
+    )
+    return per_field.withColumn("present_share", F.try_divide(F.col("present"), F.col("responses")))

@@ -20,8 +20,9 @@ from strato.functions.columns import utc_day
 from strato.functions.fields import CLEAN_COLUMNS, ENVELOPE_FIELDS, ENVELOPE_SCHEMA, FLAT_ENVELOPE_COLUMNS
 from strato.operators import approx, feed_quality, history, models, places, summaries, sweeps, timeseries
 from strato.operators.normalize import normalize_feed as _normalize
-from strato.operators.normalize import normalize_with_metadata
-from strato.operators.provider import check_responses, envelope_messages, reshape_columns
+from strato.operators.normalize import normalize_messages, normalize_with_metadata
+from strato.operators.provider import check_responses, envelope_messages, parse_responses, reshape_columns
+from strato.plans.joins import sized_join
 from strato.plans.storage import overwrite_partitions, upsert, write_table
 from strato.plans.workspace import run_folder, shared_folder, ship_package
 from strato.sources import tables
@@ -118,8 +119,6 @@ def backfill_normalize_range(
     if end is not None:
         raw = raw.filter(F.col("msg_time") < F.lit(_utc_midnight(end + _dt.timedelta(days=1))))
     raw = raw.withColumn("_msg_date", utc_day("msg_time"))
-    from strato.operators.normalize import normalize_messages
-
     rows = normalize_messages(raw, ("_msg_date",)).select(
         *CLEAN_COLUMNS, utc_day("event_time").alias("event_date"), F.col("_msg_date").alias("msg_date")
     )
@@ -318,8 +317,6 @@ def duplicate_places(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def place_identity_resolution(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from strato.plans.workspace import shared_folder
-
     shared_folder(spark)
     return places.place_identity_resolution(tables.places(spark, sf_dir))
 
@@ -363,8 +360,6 @@ def rain_nowcast_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def parse_provider_bodies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each response's body decoded into typed fields, with a well-formedness flag."""
-    from strato.operators.provider import parse_responses
-
     p = parse_responses(tables.provider_responses(spark, sf_dir))
     b = F.col("provider")
     return p.select(
@@ -427,7 +422,7 @@ def ingest_sweep_all_or_nothing(spark: SparkSession, sf_dir: str, fail_fast: boo
         shown = [r.sweep_id for r in failing.orderBy("sweep_id").limit(20).collect()]
         if shown:
             raise RuntimeError(f"sweeps with rejected responses, first {len(shown)}: {shown}")
-    clean = checked.join(failing, "sweep_id", "left_anti")
+    clean = sized_join(checked, failing, ["sweep_id"], "left_anti")
     _publish(clean, folder)
     env = _published_envelopes(spark, folder)
     ids = spark.read.parquet(f"{folder}/checked").select("response_id", "sweep_id")
@@ -467,3 +462,10 @@ def final_fetch_per_place(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def unfetched_places(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sweeps.unfetched_places(tables.places(spark, sf_dir), checked_responses(spark, sf_dir))
+
+
+def provider_field_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per provider field, over accepted responses: present and mistyped counts."""
+    from strato.operators.provider import provider_field_coverage as coverage
+
+    return coverage(checked_responses(spark, sf_dir))

@@ -162,3 +162,32 @@ def test_envelope_round_trip(spark, sf01):
     env = reshape_responses(check_responses(df))
     back = envelope_messages(env, keep=FLAT_ENVELOPE_COLUMNS).select(F.from_json(F.col("value").cast("string"), ENVELOPE_SCHEMA).alias("e"))
     assert back.first().e.data.temperature == 4.5
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_field_coverage_against_brute_force(spark, data_dir, folder):
+    from strato.operators.provider import PROVIDER_PATHS, provider_field_coverage
+
+    path = os.path.join(data_dir, folder, "provider_responses.parquet")
+    rows = pq.read_table(path, columns=["status", "body"]).to_pylist()
+    kinds = {"dt": "long", "humidity": "int", "pressure": "int", "deg": "int", "all": "int", "visibility": "int"}
+    present, mistyped, n = {}, {}, 0
+    for row in rows:
+        reason, _env = _brute({**row, "name": None, "lat": None, "lon": None})
+        if reason is not None:
+            continue
+        n += 1
+        obj, _ = json.JSONDecoder().raw_decode(row["body"].lstrip())
+        for p in PROVIDER_PATHS:
+            holder = obj if len(p) == 1 else obj.get(p[0])
+            v = holder.get(p[-1]) if isinstance(holder, dict) else None
+            key = ".".join(p)
+            if v is not None:
+                present[key] = present.get(key, 0) + 1
+                if typed(v, kinds.get(p[-1], "double")) is None:
+                    mistyped[key] = mistyped.get(key, 0) + 1
+    got = {r.field: r for r in provider_field_coverage(check_responses(spark.read.parquet(path))).collect()}
+    for p in PROVIDER_PATHS:
+        key = ".".join(p)
+        assert got[key].responses == n
+        assert (got[key].present, got[key].mistyped) == (present.get(key, 0), mistyped.get(key, 0)), key
