@@ -77,6 +77,10 @@ def upsert(
     shared_folder(spark)
     columns = list(updates.columns)
     existing = try_read(spark, path, updates.schema)
+    if existing is not None and partition_by:
+        # Read twice below (touched partitions, then the merge): materialize once,
+        # so an expensive source such as a parsed feed is not computed twice.
+        updates = updates.checkpoint()
     if existing is None:
         write_table(keep_last(updates, keys, order), path, [partition_by] if partition_by else (), mode="overwrite")
         return
