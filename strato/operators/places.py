@@ -16,6 +16,17 @@ from strato.plans.joins import sized_join
 WHITESPACE = r"\s"
 
 
+def decimal_text(c: Column) -> Column:
+    """A double as decimal text: ``40.7128``, ``10.0``, and ``0.00001`` rather than ``1.0E-5``.
+
+    Values beyond the decimal range, NaN and infinities keep Spark's own text.
+    """
+    text = c.cast("string")
+    dec = c.try_cast("decimal(38,18)")
+    plain = F.regexp_replace(F.regexp_replace(dec.cast("string"), "0+$", ""), r"\.$", "")
+    return F.when(text.contains("E") & dec.isNotNull(), plain).otherwise(text)
+
+
 def build_requests(places: DataFrame) -> DataFrame:
     """One request per place: the provider's query parameters, never the access key.
 
@@ -23,8 +34,8 @@ def build_requests(places: DataFrame) -> DataFrame:
     ``units=metric``; the key is added by the transport when the call is made.
     """
     params = F.create_map(
-        F.lit("lat"), F.col("lat").cast("string"),
-        F.lit("lon"), F.col("lon").cast("string"),
+        F.lit("lat"), decimal_text(F.col("lat")),
+        F.lit("lon"), decimal_text(F.col("lon")),
         F.lit("units"), F.lit("metric"),
     )
     return places.select("place_id", "name", "lat", "lon", params.alias("params"))

@@ -107,3 +107,12 @@ def test_nowcast_probabilities(spark, sf01):
     out = jobs.rain_nowcast_classifier(spark, sf01).collect()
     assert out and all(0.0 <= r.rain_probability <= 1.0 for r in out)
     assert len({r.city for r in out}) == len(out)
+
+
+def test_decimal_text(spark):
+    from strato.operators.places import decimal_text
+
+    vals = [40.7128, -74.006, 1e-05, 100.0, -0.5, None, 1e25]
+    out = [r[0] for r in spark.createDataFrame([(v,) for v in vals], "v double").select(decimal_text(F.col("v"))).collect()]
+    assert out[:6] == ["40.7128", "-74.006", "0.00001", "100.0", "-0.5", None]
+    assert float(out[6]) == 1e25
