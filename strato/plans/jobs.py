@@ -87,10 +87,25 @@ def normalize_drop_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("msg_partition", "msg_offset", "msg_time", "reason")
 
 
-def clean_archive_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the clean feed as Parquet folders by observation date, replacing only dates present."""
-    out = f"{run_folder(spark, 'clean_archive_by_date')}/archive"
-    overwrite_partitions(history.with_event_date(clean_feed(spark, sf_dir)), out, ["event_date"])
+def archive_by_date(clean: DataFrame, archive: str, mode: str = "overwrite_dates") -> None:
+    """Write clean rows under ``archive`` in ``event_date=`` folders.
+
+    ``overwrite_dates`` replaces exactly the dates present in ``clean`` (a rerun
+    leaves the same rows); ``append`` adds the rows to whatever is there.
+    """
+    rows = history.with_event_date(clean.select(*CLEAN_COLUMNS))
+    if mode == "overwrite_dates":
+        overwrite_partitions(rows, archive, ["event_date"])
+    elif mode == "append":
+        write_table(rows, archive, ["event_date"], mode="append")
+    else:
+        raise ValueError(f"unknown archive mode {mode!r}")
+
+
+def clean_archive_by_date(spark: SparkSession, sf_dir: str, archive: str | None = None, mode: str = "overwrite_dates") -> DataFrame:
+    """Write the clean feed as Parquet folders by observation date; return the archive read back."""
+    out = archive or f"{run_folder(spark, 'clean_archive_by_date')}/archive"
+    archive_by_date(clean_feed(spark, sf_dir), out, mode)
     return spark.read.parquet(out).select(*CLEAN_COLUMNS, "event_date")
 
 
