@@ -271,3 +271,31 @@ def test_approx_within_bounds(spark, sf01):
     n = clean.count()
     assert abs(sample.count() - 0.2 * n) <= 4 * math.sqrt(n * 0.2 * 0.8)
     assert sample.count() == approx.sampled_feed_audit(clean, 0.2, 3).count()
+
+
+names = st.one_of(st.none(), st.text(max_size=30))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(names, doubles, st.one_of(st.none(), st.integers(-(2**63), 2**63 - 1)), ints), min_size=1, max_size=20))
+def test_raw_envelope_parse_inverts_encoding(spark, values):
+    from strato.functions.codecs import encode_raw, envelope_struct
+    from strato.functions.fields import ENVELOPE_FIELDS, ENVELOPE_SCHEMA, FLAT_ENVELOPE_COLUMNS
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(f.flat, f.dtype) for f in ENVELOPE_FIELDS])
+    rows = []
+    for name, d, epoch, i in values:
+        row = []
+        for f in ENVELOPE_FIELDS:
+            kind = f.dtype.simpleString()
+            row.append(name if kind == "string" else epoch if kind == "bigint" else i if kind == "int" else d)
+        rows.append(tuple(row))
+    df = spark.createDataFrame(rows, schema)
+    parsed = df.select(F.from_json(encode_raw(envelope_struct()).cast("string"), ENVELOPE_SCHEMA).alias("e"))
+    back = parsed.select(*[F.col("e")[f.section][f.key].alias(f.flat) for f in ENVELOPE_FIELDS])
+
+    def norm(frame):
+        return sorted((tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in frame.select(*FLAT_ENVELOPE_COLUMNS).collect()), key=repr)
+
+    assert norm(back) == norm(df)
