@@ -4,8 +4,8 @@
   clusters do not break at the antimeridian.
 * Temperature: one least-squares model per city, ``temp ~ 1 + hours + sin/cos
   of the UTC hour``.  The fit needs only sums of products, which a grouped
-  aggregate computes with map-side combine; only the 4x4 systems, one per
-  city, reach Python, where numpy solves them.
+  aggregate computes with map-side combine; only the 4x4 systems, one row
+  per city, reach Python, where numpy solves them partition by partition.
 * Rain nowcast: logistic regression (Spark ML) on current conditions,
   labelled by whether the city's next observation reports rain.
 """
@@ -99,8 +99,10 @@ def next_hour_temperature_forecast(record: DataFrame) -> DataFrame:
             aggs.append(F.sum(terms[i] * terms[j]).alias(f"xx_{i}{j}"))
         aggs.append(F.sum(terms[i] * F.col("temperature_c")).alias(f"xy_{i}"))
     stats = joined.groupBy("city").agg(*aggs)
-    fitted = stats.groupBy(F.pmod(F.xxhash64("city"), F.lit(64)).alias("_shard")).applyInPandas(
-        _solve, "city string, temperature_forecast_c double, training_rows long"
+    # One row per city holds its whole normal equations, so each partition of
+    # the small stats table is solved in one pandas call.
+    fitted = stats.mapInPandas(
+        lambda batches: (_solve(pdf) for pdf in batches), "city string, temperature_forecast_c double, training_rows long"
     )
     return (
         sized_join(fitted, last, ["city"], "inner")
@@ -145,7 +147,7 @@ def rain_nowcast_classifier(record: DataFrame, current: DataFrame) -> DataFrame:
     )
     train = _features(pairs, "prev_")
     assembler = VectorAssembler(inputCols=[f"f_{n}" for n in _NOWCAST_FEATURES], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01).fit(
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01).fit(
         assembler.transform(train)
     )
     scored = model.transform(assembler.transform(_features(current.select(*cols))))
