@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strato.functions.columns import is_json_object, utc_day
+from strato.functions.columns import is_json_object, utc_day, with_evaluated_once
 from strato.functions.fields import ENVELOPE_SCHEMA
 
 # Relative standard error asked of HyperLogLog++: half the 2% the reports allow.
@@ -44,19 +44,26 @@ def approx_temperature_quantiles(feed: DataFrame) -> DataFrame:
 def approx_top_cities(raw: DataFrame, k: int = 20) -> DataFrame:
     """Cities carrying more than 1/k of the messages whose location name parses.
 
-    Per-city counts are a hash aggregate: every task keeps one counter per
-    city it has seen and the shuffle moves one row per city and task, so the
-    memory bound is the number of distinct cities, not the number of messages.
-    The counts are exact, so none is under-counted; cities at or below a
+    Two passes with bounded memory.  ``freqItems`` (the Karp-Papadimitriou-
+    Shenker frequent-element sketch, at most 2k counters per task) yields a
+    superset of the cities above a 1/(2k) share; a second pass counts exactly
+    those candidates, folding every other city into one bucket for the total.
+    Counts are exact, so none is under-counted, and cities at or below a
     1/(2k) share are never reported.
     """
-    text = F.col("value").cast("string")
+    text = F.col("_t")
     parsed = F.when(is_json_object(text), F.from_json(text, ENVELOPE_SCHEMA))
-    names = raw.select(parsed["location"]["name"].alias("city"))
-    counts = names.filter(F.col("city").isNotNull()).groupBy("city").agg(F.count("*").alias("messages_est")).checkpoint()
-    total = counts.agg(F.sum("messages_est")).first()[0] or 0
-    frequent = counts.filter(F.col("messages_est") * F.lit(2 * k) > F.lit(total))
-    return frequent.orderBy(F.col("messages_est").desc(), "city").limit(k).select("city", "messages_est")
+    texts = raw.select(F.col("value").cast("string").alias("_t"))
+    names = with_evaluated_once(texts, parsed["location"]["name"].alias("city"))
+    named = names.select("city").filter(F.col("city").isNotNull()).checkpoint()
+    support = 1.0 / (2 * k)
+    candidates = named.stat.freqItems(["city"], support).first()[0]
+    bucket = F.when(F.col("city").isin(candidates), F.col("city"))
+    counts = named.groupBy(bucket.alias("city")).agg(F.count("*").alias("messages_est")).collect()
+    total = sum(r.messages_est for r in counts)
+    found = [(r.city, r.messages_est) for r in counts if r.city is not None and r.messages_est * 2 * k > total]
+    found.sort(key=lambda r: (-r[1], r[0]))
+    return raw.sparkSession.createDataFrame(found[:k], "city string, messages_est bigint")
 
 
 def sampled_feed_audit(feed: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:

@@ -299,3 +299,24 @@ def test_raw_envelope_parse_inverts_encoding(spark, values):
         return sorted((tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in frame.select(*FLAT_ENVELOPE_COLUMNS).collect()), key=repr)
 
     assert norm(back) == norm(df)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("k", [3, 20])
+def test_top_cities_bounds(spark, data_dir, folder, k):
+    counts = collections.Counter()
+    for r in _table(data_dir, folder, "raw_feed", ["value"]):
+        obj = decode_object(r["value"])
+        loc = obj.get("location") if obj else None
+        name = typed(loc.get("name"), "str") if isinstance(loc, dict) else None
+        if name is not None:
+            counts[name] += 1
+    n = sum(counts.values())
+    got = {r.city: r.messages_est for r in approx.approx_top_cities(spark.read.parquet(os.path.join(data_dir, folder, "raw_feed.parquet")), k).collect()}
+    assert len(got) <= k
+    for city, c in counts.items():
+        if c * k > n:
+            assert city in got
+    for city, est in got.items():
+        assert counts[city] <= est <= counts[city] + 0.001 * n
+        assert counts[city] * 2 * k > n
