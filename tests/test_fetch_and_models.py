@@ -116,3 +116,34 @@ def test_decimal_text(spark):
     out = [r[0] for r in spark.createDataFrame([(v,) for v in vals], "v double").select(decimal_text(F.col("v"))).collect()]
     assert out[:6] == ["40.7128", "-74.006", "0.00001", "100.0", "-0.5", None]
     assert float(out[6]) == 1e25
+
+
+def test_forecast_matches_numpy_least_squares(spark, sf01):
+    import collections
+
+    import numpy as np
+
+    record = jobs.merged_record(spark, sf01, materialize=True)
+    rows = record.select("city", F.unix_seconds("event_time").alias("s"), "temperature_c").collect()
+    by_city = collections.defaultdict(list)
+    for r in rows:
+        if not (math.isnan(r.temperature_c) or math.isinf(r.temperature_c)):
+            by_city[r.city].append((r.s, r.temperature_c))
+    got = {r.city: r.temperature_forecast_c for r in models.next_hour_temperature_forecast(record).collect()}
+    checked = 0
+    for city, obs in by_city.items():
+        if len(obs) < 8:
+            continue
+        last = max(s for s, _ in obs)
+
+        def feats(s):
+            h = (s % 86400) / 3600
+            return [1.0, (s - last) / 3600, math.sin(2 * math.pi * h / 24), math.cos(2 * math.pi * h / 24)]
+
+        x = np.array([feats(s) for s, _ in obs])
+        y = np.array([t for _, t in obs])
+        beta = np.linalg.solve(x.T @ x + 1e-6 * np.eye(4), x.T @ y)
+        expected = float(np.array(feats(last + 3600)) @ beta)
+        assert abs(got[city] - expected) <= 1e-6 * max(1.0, abs(expected)), city
+        checked += 1
+    assert checked > 0
