@@ -147,3 +147,17 @@ def test_forecast_matches_numpy_least_squares(spark, sf01):
         assert abs(got[city] - expected) <= 1e-6 * max(1.0, abs(expected)), city
         checked += 1
     assert checked > 0
+
+
+def test_each_place_is_nearest_its_region_centre(spark, sf01):
+    out = jobs.place_region_clusters(spark, sf01, k=6).collect()
+
+    def xyz(lat, lon):
+        a, b = math.radians(lat), math.radians(lon)
+        return (math.cos(a) * math.cos(b), math.cos(a) * math.sin(b), math.sin(a))
+
+    centres = {r.region: xyz(r.region_lat, r.region_lon) for r in out}
+    for r in out:
+        p = xyz(r.lat, r.lon)
+        dots = {k: sum(u * v for u, v in zip(p, c)) for k, c in centres.items()}
+        assert dots[r.region] >= max(dots.values()) - 1e-9
