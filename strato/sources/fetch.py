@@ -112,13 +112,23 @@ def sweep_locations(
     out_path: str,
     partitions: int | None = None,
     transport: Transport = http_transport,
+    sweep_id: int | None = None,
 ) -> DataFrame:
     """Visit every location once and store the answers at ``out_path``; returns the stored sweep.
 
-    ``partitions`` sets how many tasks fetch in parallel (default: one per core).
+    The stored rows have the shape of the recorded provider responses
+    (``response_id, sweep_id, place_id, name, lat, lon, status, body, error,
+    fetched_at``), so every sweep report runs on a fresh sweep as well.
+    ``partitions`` sets how many tasks fetch in parallel (default: one per
+    core); ``sweep_id`` defaults to the current UTC hour since the epoch.
     """
     p = partitions or spark.sparkContext.defaultParallelism
+    sid = sweep_id if sweep_id is not None else int(time.time() // 3600)
     requests = build_requests(locations).repartition(p)
-    write = fetch_observations(requests, settings, transport).withColumn("response_id", F.monotonically_increasing_id())
-    write.write.mode("errorifexists").parquet(out_path)
+    fetched = fetch_observations(requests, settings, transport)
+    stored = fetched.select(
+        F.monotonically_increasing_id().alias("response_id"), F.lit(sid).cast("long").alias("sweep_id"),
+        "place_id", "name", "lat", "lon", "status", "body", "error", "fetched_at",
+    )
+    stored.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)

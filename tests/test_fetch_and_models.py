@@ -161,3 +161,15 @@ def test_each_place_is_nearest_its_region_centre(spark, sf01):
         p = xyz(r.lat, r.lon)
         dots = {k: sum(u * v for u, v in zip(p, c)) for k, c in centres.items()}
         assert dots[r.region] >= max(dots.values()) - 1e-9
+
+
+def test_fresh_sweep_feeds_the_sweep_reports(spark, scratch):
+    from strato.operators import sweeps
+    from strato.operators.provider import check_responses
+    from strato.sources.fetch import sweep_locations
+
+    settings = FetchSettings(url="https://provider.invalid/weather", rate_per_second=1000.0, key_variable=None)
+    stored = sweep_locations(spark, location_table(_places(spark)), settings, os.path.join(scratch, "s"), 2, _answer, sweep_id=7)
+    summary = sweeps.sweep_fetch_summary(check_responses(stored)).collect()
+    assert len(summary) == 1 and summary[0].sweep_id == 7 and summary[0].responses == 5
+    assert summary[0].throttled == 1
