@@ -127,7 +127,7 @@ def place_identity_resolution(places: DataFrame, max_rounds: int = 64) -> DataFr
         if changed.isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    return labels.join(sizes, "label").select("place_id", F.col("label").alias("group_id"), "group_size")
+    return sized_join(labels, sizes, ["label"]).select("place_id", F.col("label").alias("group_id"), "group_size")
 
 
 def enrich_with_place_id(feed: DataFrame, places: DataFrame) -> DataFrame:
