@@ -147,11 +147,14 @@ def late_arrivals(kept: DataFrame, lateness_seconds: int = SECONDS_PER_HOUR) ->
     )
 
 
-def out_of_order_arrivals(kept: DataFrame, bucket_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
+def out_of_order_arrivals(kept: DataFrame, bucket_seconds: int = 600) -> DataFrame:
     """Messages whose observation is older than the newest one already delivered for the city.
 
     Messages are distinct by (partition, offset) and ordered per city by
-    (msg_time, partition, offset); bucketed by broker hour.
+    (msg_time, partition, offset).  Unlike merged observations, messages are
+    not bounded per second, so the buckets are short (ten minutes of broker
+    time by default): even a city carrying a third of the feed is split into
+    small sorted runs, bridged by the per-bucket running maximum.
     """
     msgs = kept.dropDuplicates(["msg_partition", "msg_offset"]).select(
         "msg_partition", "msg_offset", "msg_time", "city", "event_time", time_bucket("msg_time", bucket_seconds).alias("_b")
