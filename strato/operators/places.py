@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strato.plans.joins import sized_join
+from strato.plans.joins import DEFAULT_MAX_BROADCAST_ROWS, sized_join
 
 WHITESPACE = r"\s"
 
@@ -116,9 +116,16 @@ def place_identity_resolution(places: DataFrame, max_rounds: int = 64) -> DataFr
     )
     edges = keys.select("place_id", F.explode(F.filter("_k", lambda k: k.isNotNull())).alias("key")).checkpoint()
     labels = places.select("place_id", F.col("place_id").alias("label")).checkpoint()
+    # Labels (one per place) and key labels (at most two per place) are bounded by
+    # the place count, checked once: broadcast them in every round when they fit.
+    fits = 2 * labels.count() <= DEFAULT_MAX_BROADCAST_ROWS
+
+    def small(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if fits else df
+
     for _ in range(max_rounds):
-        key_label = edges.join(labels, "place_id").groupBy("key").agg(F.min("label").alias("kl"))
-        offered = edges.join(key_label, "key").groupBy("place_id").agg(F.min("kl").alias("offer"))
+        key_label = edges.join(small(labels), "place_id").groupBy("key").agg(F.min("label").alias("kl"))
+        offered = edges.join(small(key_label), "key").groupBy("place_id").agg(F.min("kl").alias("offer"))
         nxt = labels.join(offered, "place_id", "left").select(
             "place_id", F.least("label", F.coalesce("offer", "label")).alias("label")
         ).checkpoint()
