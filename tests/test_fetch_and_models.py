@@ -173,3 +173,27 @@ def test_fresh_sweep_feeds_the_sweep_reports(spark, scratch):
     summary = sweeps.sweep_fetch_summary(check_responses(stored)).collect()
     assert len(summary) == 1 and summary[0].sweep_id == 7 and summary[0].responses == 5
     assert summary[0].throttled == 1
+
+
+def test_nowcast_held_out_log_loss(spark, sf01):
+    """Trained on the first 80% of time, the nowcast is no worse than the base rate on the rest."""
+    record = jobs.merged_record(spark, sf01, materialize=True)
+    cut = record.select(F.unix_seconds("event_time").alias("s")).approxQuantile("s", [0.8], 0.0)[0]
+    cols = ["city", "event_time", "temperature_c", "humidity_pct", "pressure_hpa", "wind_speed_ms", "cloud_cover_pct", "precip_mm"]
+    train = record.filter(F.unix_seconds("event_time") <= cut)
+    later = record.filter(F.unix_seconds("event_time") > cut).select(*cols)
+    scored = models.rain_nowcast_classifier(train, later).select("city", F.unix_seconds("event_time").alias("s"), "rain_probability")
+    rows = sorted(record.select("city", F.unix_seconds("event_time").alias("s"), "precip_mm").collect(), key=lambda r: (r.city, r.s))
+    labels = {}
+    for a, b in zip(rows, rows[1:]):
+        if a.city == b.city:
+            labels[(a.city, a.s)] = 1.0 if (b.precip_mm > 0 and not math.isnan(b.precip_mm)) else 0.0
+    pairs = [(r.rain_probability, labels[(r.city, r.s)]) for r in scored.collect() if (r.city, r.s) in labels]
+    assert len(pairs) > 50
+    base = sum(y for _, y in pairs) / len(pairs)
+
+    def log_loss(ps):
+        eps = 1e-12
+        return -sum(y * math.log(max(p, eps)) + (1 - y) * math.log(max(1 - p, eps)) for p, y in ps) / len(ps)
+
+    assert log_loss(pairs) <= log_loss([(base, y) for _, y in pairs]) + 0.05
