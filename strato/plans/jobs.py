@@ -26,6 +26,8 @@ from strato.plans.joins import sized_join
 from strato.plans.storage import overwrite_partitions, upsert, write_table
 from strato.plans.workspace import run_folder, shared_folder, ship_package
 from strato.sources import tables
+from strato.sources.endpoints import folder as folder_endpoint
+from strato.sources.endpoints import publish_raw
 
 # ---------------------------------------------------------------- inputs
 
@@ -397,8 +399,8 @@ def parse_provider_bodies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _publish(accepted: DataFrame, folder: str) -> None:
-    """Publish envelopes as keyless UTF-8 JSON messages (nulls kept) to the raw folder."""
-    write_table(envelope_messages(accepted, keep=("response_id",)), f"{folder}/raw")
+    """Publish envelopes to the raw folder as messages of ``value`` only: UTF-8 JSON, nulls kept, no key."""
+    publish_raw(accepted, folder_endpoint(f"{folder}/raw"))
 
 
 def ingest_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -407,14 +409,7 @@ def ingest_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_table(checked.filter(F.col("reject_reason").isNotNull()), f"{folder}/rejected")
     accepted = checked.filter(F.col("reject_reason").isNull())
     _publish(accepted, folder)
-    return _published_envelopes(spark, folder)
-
-
-def _published_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    msgs = spark.read.parquet(f"{folder}/raw")
-    e = F.from_json(F.col("value").cast("string"), ENVELOPE_SCHEMA)
-    parsed = msgs.select("response_id", e.alias("e"))
-    return parsed.select("response_id", *[F.col("e")[f.section][f.key].alias(f.flat) for f in ENVELOPE_FIELDS])
+    return accepted.select("response_id", *FLAT_ENVELOPE_COLUMNS)
 
 
 def quarantine_rejected_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -440,9 +435,7 @@ def ingest_sweep_all_or_nothing(spark: SparkSession, sf_dir: str, fail_fast: boo
             raise RuntimeError(f"sweeps with rejected responses, first {len(shown)}: {shown}")
     clean = sized_join(checked, failing, ["sweep_id"], "left_anti")
     _publish(clean, folder)
-    env = _published_envelopes(spark, folder)
-    ids = spark.read.parquet(f"{folder}/checked").select("response_id", "sweep_id")
-    return env.join(ids, "response_id").select("response_id", "sweep_id", *FLAT_ENVELOPE_COLUMNS)
+    return clean.select("response_id", "sweep_id", *FLAT_ENVELOPE_COLUMNS)
 
 
 def ingest_to_clean(spark: SparkSession, sf_dir: str) -> DataFrame:
