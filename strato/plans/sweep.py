@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strato.functions.fields import ENVELOPE_FIELDS, ENVELOPE_SCHEMA
 from strato.operators.places import location_table_validation
 from strato.operators.provider import check_responses, envelope_messages, reshape_responses
 from strato.plans.storage import write_table
@@ -30,20 +29,15 @@ def fetch_and_publish_sweep(
     """Fetch every valid place once at the configured rate, then check, reshape and publish.
 
     Writes ``run/responses`` (the stored sweep), ``run/rejected`` and, unless
-    ``raw_sink`` names another endpoint, ``run/raw``.  Returns the published
-    envelopes decoded back into flat columns, with ``place_id``.
+    ``raw_sink`` names another endpoint, ``run/raw`` (messages of ``value``
+    only).  Returns the published envelopes as flat columns, with ``place_id``,
+    computed from the stored sweep.
     """
     valid = location_table_validation(places).filter(F.size("rules") == 0).select("place_id", "name", "lat", "lon")
     stored = sweep_locations(spark, valid, settings, f"{run}/responses", partitions, transport)
     checked = check_responses(stored)
     write_table(checked.filter(F.col("reject_reason").isNotNull()).drop("provider"), f"{run}/rejected")
     sink = raw_sink or folder(f"{run}/raw")
-    messages = envelope_messages(reshape_responses(checked, keep=("place_id",)), keep=("place_id",))
-    publish(messages, sink)
-    if sink.kind != "files":
-        return messages.select("place_id")
-    back = spark.read.format(sink.format).load(sink.location)
-    e = F.from_json(F.col("value").cast("string"), ENVELOPE_SCHEMA)
-    return back.select("place_id", e.alias("e")).select(
-        "place_id", *[F.col("e")[f.section][f.key].alias(f.flat) for f in ENVELOPE_FIELDS]
-    )
+    envelopes = reshape_responses(checked, keep=("place_id",))
+    publish(envelope_messages(envelopes), sink)
+    return envelopes
