@@ -61,6 +61,14 @@ def latest_per_city(candidates: DataFrame) -> DataFrame:
     return keep_last(candidates, ("city",), ("event_time", *ORDER_COLUMNS))
 
 
+CITY_BUCKETS = 64
+
+
+def with_city_bucket(df: DataFrame, buckets: int = CITY_BUCKETS) -> DataFrame:
+    """Add ``_bucket``, a hash of the city, so a city-keyed table rewrites only touched buckets."""
+    return df.withColumn("_bucket", F.pmod(F.xxhash64("city"), F.lit(buckets)))
+
+
 def with_event_date(df: DataFrame) -> DataFrame:
     return df.withColumn("event_date", utc_day("event_time"))
 
