@@ -181,15 +181,15 @@ def merge_feed_into_history(spark: SparkSession, sf_dir: str, table: str | None
 def latest_conditions_per_city(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
     """Keep a current-conditions table keyed by city: seeded from history, then the feed upserted.
 
-    The table is stored in buckets of a hash of the city, so an upsert rewrites
-    only the buckets of the cities it brings.
+    A whole feed touches nearly every city, so the batch upsert rewrites the
+    (one row per city) table; the streaming variant buckets it instead.
     """
     table = table or f"{run_folder(spark, 'latest_conditions_per_city')}/latest"
     order = ("event_time", *history.ORDER_COLUMNS)
-    seed = history.with_city_bucket(history.history_candidates(tables.observation_history(spark, sf_dir)))
-    upsert(spark, table, seed, ("city",), order, "_bucket")
-    feed = history.with_city_bucket(history.feed_candidates(clean_feed_with_metadata(spark, sf_dir)))
-    upsert(spark, table, feed, ("city",), order, "_bucket")
+    seed = history.history_candidates(tables.observation_history(spark, sf_dir))
+    upsert(spark, table, seed, ("city",), order)
+    feed = history.feed_candidates(clean_feed_with_metadata(spark, sf_dir))
+    upsert(spark, table, feed, ("city",), order)
     return spark.read.parquet(table).select(*CLEAN_COLUMNS)
 
 

@@ -67,12 +67,16 @@ def upsert(
     keys: Sequence[str],
     order: Sequence[str],
     partition_by: str | None = None,
+    one_file_per_partition: bool = False,
 ) -> None:
     """Merge ``updates`` into the table at ``path``: per key, the greatest ``order`` wins.
 
     On an exact tie the stored row stays, so replaying a batch changes nothing.
     With ``partition_by``, only partitions present in ``updates`` are read and
     rewritten (the partition column must be a function of the key).
+    ``one_file_per_partition`` gathers each partition into one task before the
+    write; use it only where a partition is small (hash buckets of a
+    city-keyed table), never for date partitions of a large history.
     """
     shared_folder(spark)
     columns = list(updates.columns)
@@ -81,8 +85,11 @@ def upsert(
         # Read twice below (touched partitions, then the merge): materialize once,
         # so an expensive source such as a parsed feed is not computed twice.
         updates = updates.checkpoint()
+    def clustered(df: DataFrame) -> DataFrame:
+        return df.repartition(partition_by) if (partition_by and one_file_per_partition) else df
+
     if existing is None:
-        write_table(keep_last(updates, keys, order), path, [partition_by] if partition_by else (), mode="overwrite")
+        write_table(clustered(keep_last(updates, keys, order)), path, [partition_by] if partition_by else (), mode="overwrite")
         return
     if partition_by:
         touched = [r[0] for r in updates.select(partition_by).distinct().collect()]
@@ -90,7 +97,7 @@ def upsert(
     combined = existing.select(*columns).withColumn("_stored", F.lit(1)).unionByName(
         updates.withColumn("_stored", F.lit(0))
     )
-    merged = keep_last(combined, keys, [*order, "_stored"]).drop("_stored").checkpoint()
+    merged = clustered(keep_last(combined, keys, [*order, "_stored"]).drop("_stored")).checkpoint()
     if partition_by:
         overwrite_partitions(merged, path, [partition_by])
     else:
