@@ -138,8 +138,11 @@ def _phrases(rows: pa.Table, recurring: pa.Table, phrase: int, buckets: int) ->
     return _deal(rows["block"][0].as_py(), buckets, hashes, first)
 
 
-def _automata(own: Block, elsewhere: pa.Table, letters: np.ndarray) -> Iterator[ahocorasick.Automaton]:
-    """The phrases that recur in a block, compiled in shards; a word is one letter and the value the first doc_id."""
+def _automata(own: Block, elsewhere: pa.Table, letters: np.ndarray) -> Iterator[tuple[ahocorasick.Automaton, list[int]]]:
+    """The phrases that recur in a block, compiled in shards; a word is one letter and the value the first doc_id.
+
+    With each shard come the documents to stream through it: those with the hash of one of its phrases.
+    """
     hashes, first, last = _first_and_last(own.hashes, own.doc_ids)
     earlier = _unpack(elsewhere, "hashes", np.uint64)
     if len(earlier):
@@ -149,14 +152,23 @@ def _automata(own: Block, elsewhere: pa.Table, letters: np.ndarray) -> Iterator[
         first = np.where(earlier[at] == hashes, np.minimum(theirs[at], first), first)
     recurring = first < last
     hashes, first = hashes[recurring], first[recurring]
-    distinct, place = np.unique(own.hashes, return_index=True)
-    places = own.at[place[np.searchsorted(distinct, hashes)]] if len(hashes) else own.at[:0]
-    for part in range(0, len(places), SHARD_PHRASES):
-        automaton = ahocorasick.Automaton()
-        for p, f in zip(places[part : part + SHARD_PHRASES].tolist(), first[part : part + SHARD_PHRASES].tolist(), strict=True):
+    if not len(hashes):
+        return
+    group = np.minimum(np.searchsorted(hashes, own.hashes), len(hashes) - 1)
+    known = hashes[group] == own.hashes
+    group, at = group[known], own.at[known]
+    docs = np.searchsorted(own.starts, at, "right") - 1
+    # Phrases keep the order of the text, so that those of one document share a shard.
+    _, place = np.unique(group, return_index=True)
+    order = np.argsort(at[place])
+    shard = np.empty(len(order), np.int64)
+    shard[order] = np.arange(len(order)) // SHARD_PHRASES
+    for n in range(int(shard.max()) + 1):
+        automaton, members = ahocorasick.Automaton(), np.flatnonzero(shard == n)
+        for p, f in zip(at[place[members]].tolist(), first[members].tolist(), strict=True):
             automaton.add_word(_spell(letters[p : p + own.phrase]), f)
         automaton.make_automaton()
-        yield automaton
+        yield automaton, np.unique(docs[shard[group] == n]).tolist()
 
 
 def _spell(letters: np.ndarray) -> str:
@@ -172,10 +184,8 @@ def _remove(rows: pa.Table, elsewhere: pa.Table, phrase: int) -> pa.Table:
     letters = np.where(own.numbers < 0xD7FF, own.numbers + 1, own.numbers + 0x801)
     covered = np.zeros(len(letters) + 1, np.int64)
     spelled = [_spell(letters[a:b]) for a, b in zip(own.starts, own.starts[1:])]
-    for automaton in _automata(own, elsewhere, letters):
-        for doc_id, start, text in zip(own.ids, own.starts.tolist(), spelled):
-            if doc_id is None or len(text) < phrase:
-                continue
+    for automaton, docs in _automata(own, elsewhere, letters):
+        for doc_id, start, text in ((own.ids[d], int(own.starts[d]), spelled[d]) for d in docs):
             ends = np.array([end for end, first in automaton.iter(text) if first < doc_id], np.int64) + start
             np.add.at(covered, ends - phrase + 1, 1)
             np.subtract.at(covered, ends + 1, 1)
