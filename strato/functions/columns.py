@@ -65,11 +65,6 @@ def epoch_to_timestamp(seconds: Column | str) -> Column:
     return F.when(s.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(s))
 
 
-def epoch_seconds(ts: Column | str) -> Column:
-    """Whole epoch seconds of a timestamp, rounded toward minus infinity (zone independent)."""
-    return F.unix_seconds(_col(ts))
-
-
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(SECONDS_PER_DAY)).cast("int"))
@@ -81,23 +76,8 @@ def utc_hour_start(ts: Column | str) -> Column:
     return F.timestamp_seconds(s - F.pmod(s, F.lit(SECONDS_PER_HOUR)))
 
 
-def utc_hour_of_day(ts: Column | str) -> Column:
-    """UTC hour of the day, 0..23."""
-    return (F.pmod(F.unix_seconds(_col(ts)), F.lit(SECONDS_PER_DAY)) / F.lit(SECONDS_PER_HOUR)).cast("int")
-
-
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in whole seconds, rounded toward minus infinity."""
     diff = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))
     whole = diff - F.pmod(diff, F.lit(MICROS_PER_SECOND))
     return (whole / F.lit(MICROS_PER_SECOND)).cast("long")
-
-
-def utc_midnight(day: Column | str) -> Column:
-    """Timestamp of 00:00 UTC on a date."""
-    return F.timestamp_seconds(F.unix_date(_col(day)).cast("long") * F.lit(SECONDS_PER_DAY))
-
-
-def null_safe_differs(a: Column, b: Column) -> Column:
-    """True when two values differ, with null equal to null and NaN equal to NaN."""
-    return ~a.eqNullSafe(b)

@@ -66,6 +66,11 @@ def approx_top_cities(raw: DataFrame, k: int = 20) -> DataFrame:
     return raw.sparkSession.createDataFrame(found[:k], "city string, messages_est bigint")
 
 
-def sampled_feed_audit(feed: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``; seeded, reproducible."""
-    return feed.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sampled_messages(raw: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Each stored message kept independently with probability ``fraction``.
+
+    The choice is a hash of the seed, the file and the row's place in it, so it does not
+    depend on how a scan is split; ``raw`` must be read straight from files.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 30))
+    return raw.filter(draw < F.lit(round(fraction * (1 << 30))))

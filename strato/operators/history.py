@@ -115,6 +115,7 @@ def history_conflicts(history: DataFrame, feed: DataFrame) -> DataFrame:
     return (
         pairs.select(*MERGE_KEY, F.explode(F.filter(diffs, lambda d: d.isNotNull())).alias("d"))
         .select(*MERGE_KEY, "d.field", "d.history_value", "d.feed_value")
+        .distinct()
     )
 
 

@@ -54,7 +54,7 @@ def place_region_clusters(places: DataFrame, k: int = 8, seed: int = 7) -> DataF
 _TERMS = ("one", "hours", "sin_h", "cos_h")
 
 
-def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
+def _solve(pdf: pd.DataFrame, min_rows: int) -> pd.DataFrame:
     out = []
     for row in pdf.itertuples(index=False):
         n = int(row.n)
@@ -63,22 +63,24 @@ def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
             for j in range(i, 4):
                 xtx[i, j] = xtx[j, i] = getattr(row, f"xx_{i}{j}")
         xty = np.array([getattr(row, f"xy_{i}") for i in range(4)])
-        if n >= 8 and np.isfinite(xtx).all() and np.isfinite(xty).all():
+        method = "regression"
+        if n >= min_rows and np.isfinite(xtx).all() and np.isfinite(xty).all():
             beta = np.linalg.solve(xtx + 1e-6 * np.eye(4), xty)
             h = (row.last_second + SECONDS_PER_HOUR) % SECONDS_PER_DAY / SECONDS_PER_HOUR
             x = np.array([1.0, 1.0, math.sin(2 * math.pi * h / 24), math.cos(2 * math.pi * h / 24)])
             forecast = float(x @ beta)
         else:
-            forecast = float(row.mean_t)
-        out.append((row.city, forecast, n))
-    return pd.DataFrame(out, columns=["city", "temperature_forecast_c", "training_rows"])
+            forecast, method = float(row.mean_t), "mean"
+        out.append((row.city, forecast, n, method))
+    return pd.DataFrame(out, columns=["city", "temperature_forecast_c", "training_rows", "method"])
 
 
-def next_hour_temperature_forecast(record: DataFrame) -> DataFrame:
+def next_hour_temperature_forecast(record: DataFrame, min_rows: int = 8) -> DataFrame:
     """Per city: temperature forecast one hour after its latest observation.
 
     Hours are counted from the city's latest observation, so the forecast point
-    is hours = 1 and the normal equations stay well conditioned.
+    is hours = 1 and the normal equations stay well conditioned.  Cities with fewer than
+    ``min_rows`` observations get their mean; ``method`` tells which was used.
     """
     finite = record.filter(~F.isnan("temperature_c") & (F.abs("temperature_c") != float("inf")))
     last = finite.groupBy("city").agg(F.max("event_time").alias("last_event_time"))
@@ -102,12 +104,13 @@ def next_hour_temperature_forecast(record: DataFrame) -> DataFrame:
     # One row per city holds its whole normal equations, so each partition of
     # the small stats table is solved in one pandas call.
     fitted = stats.mapInPandas(
-        lambda batches: (_solve(pdf) for pdf in batches), "city string, temperature_forecast_c double, training_rows long"
+        lambda batches: (_solve(pdf, min_rows) for pdf in batches),
+        "city string, temperature_forecast_c double, training_rows long, method string",
     )
     return (
         sized_join(fitted, last, ["city"], "inner")
         .withColumn("forecast_time", F.col("last_event_time") + F.expr("INTERVAL 1 HOUR"))
-        .select("city", "last_event_time", "forecast_time", "temperature_forecast_c", "training_rows")
+        .select("city", "last_event_time", "forecast_time", "temperature_forecast_c", "training_rows", "method")
     )
 
 
@@ -119,12 +122,16 @@ def _features(df: DataFrame, prefix: str = "") -> DataFrame:
         return F.col(prefix + name)
 
     h = F.pmod(F.unix_seconds(c("event_time")), F.lit(SECONDS_PER_DAY)) / F.lit(SECONDS_PER_HOUR)
+    def finite(name: str):
+        """A measurement, or null where it is not a number a model can use."""
+        return F.when(~F.isnan(c(name)) & (F.abs(c(name)) != float("inf")), c(name))
+
     return df.select(
         "*",
-        F.coalesce(c("temperature_c"), F.lit(0.0)).alias("f_temperature_c"),
+        F.coalesce(finite("temperature_c"), F.lit(0.0)).alias("f_temperature_c"),
         F.coalesce(c("humidity_pct").cast("double"), F.lit(70.0)).alias("f_humidity_pct"),
         F.coalesce(c("pressure_hpa").cast("double"), F.lit(1013.0)).alias("f_pressure_hpa"),
-        F.coalesce(c("wind_speed_ms"), F.lit(0.0)).alias("f_wind_speed_ms"),
+        F.coalesce(finite("wind_speed_ms"), F.lit(0.0)).alias("f_wind_speed_ms"),
         F.coalesce(c("cloud_cover_pct").cast("double"), F.lit(50.0)).alias("f_cloud_cover_pct"),
         F.when(c("precip_mm") > 0, 1.0).otherwise(0.0).alias("f_rain_now"),
         F.sin(h * (2 * math.pi / 24)).alias("f_sin_h"),

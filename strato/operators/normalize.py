@@ -46,16 +46,6 @@ def parse_raw(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return df.select(*keep, F.inline(F.array(parsed)))
 
 
-def fill_precipitation(df: DataFrame) -> DataFrame:
-    """Null rain becomes 0.0 in the two rain columns only; every other measurement keeps its null."""
-    return df.withColumns({c: fill_zero(c) for c in RAIN_CLEAN_COLUMNS})
-
-
-def epoch_to_event_time(seconds: Column | str) -> Column:
-    """Observation time in epoch seconds to ``event_time`` (UTC); null outside years 1..9999."""
-    return epoch_to_timestamp(seconds).alias("event_time")
-
-
 def stamp_ingestion_time(at: Column | None = None) -> Column:
     """Processing time of the batch, or a caller's fixed value."""
     return (at if at is not None else F.current_timestamp()).cast("timestamp").alias("ingestion_time")

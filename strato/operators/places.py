@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strato.plans.joins import DEFAULT_MAX_BROADCAST_ROWS, sized_join
+from strato.operators.components import connected_components
+from strato.plans.joins import sized_join
 
 WHITESPACE = r"\s"
 
@@ -94,12 +95,11 @@ def normalized_name(c: Column) -> Column:
     return F.regexp_replace(folded_name(c), r"[ _]+", "_")
 
 
-def place_identity_resolution(places: DataFrame, max_rounds: int = 64) -> DataFrame:
+def place_identity_resolution(places: DataFrame) -> DataFrame:
     """Connected components of places linked by equal normalized names or equal rounded coordinates.
 
-    The links form a bipartite graph of places and link keys; labels (least
-    place_id) propagate place -> key -> place until no label changes.  Each
-    round is two aggregates and a join, checkpointed to keep lineage short.
+    Each place is linked to the least place_id of its name and of its position, however
+    long the chain of places that connects a group.
     """
     valid_coord = (
         F.col("lat").isNotNull() & F.col("lon").isNotNull() & (F.abs("lat") <= 90) & (F.abs("lon") <= 180)
@@ -115,24 +115,11 @@ def place_identity_resolution(places: DataFrame, max_rounds: int = 64) -> DataFr
         ).alias("_k"),
     )
     edges = keys.select("place_id", F.explode(F.filter("_k", lambda k: k.isNotNull())).alias("key")).checkpoint()
-    labels = places.select("place_id", F.col("place_id").alias("label")).checkpoint()
-    # Labels (one per place) and key labels (at most two per place) are bounded by
-    # the place count, checked once: broadcast them in every round when they fit.
-    fits = 2 * labels.count() <= DEFAULT_MAX_BROADCAST_ROWS
-
-    def small(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if fits else df
-
-    for _ in range(max_rounds):
-        key_label = edges.join(small(labels), "place_id").groupBy("key").agg(F.min("label").alias("kl"))
-        offered = edges.join(small(key_label), "key").groupBy("place_id").agg(F.min("kl").alias("offer"))
-        nxt = labels.join(offered, "place_id", "left").select(
-            "place_id", F.least("label", F.coalesce("offer", "label")).alias("label")
-        ).checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "place_id").filter(F.col("label") != F.col("old"))
-        labels = nxt
-        if changed.isEmpty():
-            break
+    least = edges.groupBy("key").agg(F.min("place_id").alias("first"))
+    found = connected_components(edges.join(least, "key").select("place_id", "first"))
+    labels = places.join(found.withColumnRenamed("node", "place_id"), "place_id", "left").select(
+        "place_id", F.coalesce("component", "place_id").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     return sized_join(labels, sizes, ["label"]).select("place_id", F.col("label").alias("group_id"), "group_size")
 

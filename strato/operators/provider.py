@@ -89,11 +89,6 @@ def envelope_messages(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return df.select(*keep, encode_raw(envelope_struct()).alias("value"))
 
 
-def flat_envelope(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Select the flat envelope columns in order."""
-    return df.select(*keep, *FLAT_ENVELOPE_COLUMNS)
-
-
 # Provider paths the reshape reads, in body order.
 PROVIDER_PATHS: tuple[tuple[str, ...], ...] = (
     ("dt",), ("main", "temp"), ("main", "feels_like"), ("main", "temp_min"), ("main", "temp_max"),

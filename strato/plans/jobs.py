@@ -11,6 +11,7 @@ return what they wrote, read back from storage.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,10 @@ from strato.functions.columns import utc_day
 from strato.functions.fields import CLEAN_COLUMNS, ENVELOPE_FIELDS, ENVELOPE_SCHEMA, FLAT_ENVELOPE_COLUMNS
 from strato.operators import approx, feed_quality, history, models, places, summaries, sweeps, timeseries
 from strato.operators.normalize import normalize_feed as _normalize
-from strato.operators.normalize import normalize_messages, normalize_with_metadata
+from strato.operators.normalize import normalize_with_metadata
 from strato.operators.provider import check_responses, envelope_messages, parse_responses, reshape_columns
 from strato.plans.joins import sized_join
-from strato.plans.storage import overwrite_partitions, upsert, write_table
+from strato.plans.storage import keep_last, overwrite_partitions, try_read, upsert, write_table
 from strato.plans.workspace import run_folder, shared_folder, ship_package
 from strato.sources import tables
 from strato.sources.endpoints import folder as folder_endpoint
@@ -42,22 +43,35 @@ def clean_feed_with_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
     return normalize_with_metadata(tables.raw_feed(spark, sf_dir))
 
 
-def merged_record(spark: SparkSession, sf_dir: str, materialize: bool = False) -> DataFrame:
-    """History and clean feed merged: one row per (city, event_time), clean columns only.
+def merged_record(
+    spark: SparkSession, sf_dir: str, columns: Sequence[str] = CLEAN_COLUMNS, materialize: bool = False
+) -> DataFrame:
+    """History and clean feed merged: one row per (city, event_time) with ``columns``.
+
+    Only these columns are read and carried through the merge.
 
     With ``materialize`` the result is checkpointed to the shared folder once,
     for jobs that read it along several branches; parsing and merging the
     feed again per branch would cost more than one write.
     """
-    merged = history.merge_feed_into_history(
-        tables.observation_history(spark, sf_dir), clean_feed_with_metadata(spark, sf_dir)
-    ).select(*CLEAN_COLUMNS)
+    wanted = [*(k for k in history.MERGE_KEY if k not in columns), *columns]
+    candidates = history.merge_candidates(tables.observation_history(spark, sf_dir), clean_feed_with_metadata(spark, sf_dir))
+    merged = keep_last(candidates.select(*wanted, *history.ORDER_COLUMNS), history.MERGE_KEY, history.ORDER_COLUMNS).select(*wanted)
     if materialize:
         shared_folder(spark)
         return merged.checkpoint()
     return merged
 
 
+def observed_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each (city, event_time) that the history or the clean feed has, once; stored for jobs that read it twice."""
+    shared_folder(spark)
+    both = tables.observation_history(spark, sf_dir).select(*history.MERGE_KEY).unionByName(
+        clean_feed(spark, sf_dir).select(*history.MERGE_KEY)
+    )
+    return both.distinct().checkpoint()
+
+
 def checked_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Provider responses with ``reject_reason`` (null when accepted)."""
     return check_responses(tables.provider_responses(spark, sf_dir))
@@ -89,17 +103,21 @@ def normalize_drop_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("msg_partition", "msg_offset", "msg_time", "reason")
 
 
+#: Observation date first, which readers filter by; then broker date, by which messages are re-run.
+ARCHIVE_DATES = ["event_date", "msg_date"]
+
+
 def archive_by_date(clean: DataFrame, archive: str, mode: str = "overwrite_dates") -> None:
-    """Write clean rows under ``archive`` in ``event_date=`` folders.
+    """Write clean rows with their ``msg_time`` under ``archive`` in ``event_date=/msg_date=`` folders.
 
-    ``overwrite_dates`` replaces exactly the dates present in ``clean`` (a rerun
+    ``overwrite_dates`` replaces exactly the pairs of dates present in ``clean`` (a rerun
     leaves the same rows); ``append`` adds the rows to whatever is there.
     """
-    rows = history.with_event_date(clean.select(*CLEAN_COLUMNS))
+    rows = history.with_event_date(clean.select(*CLEAN_COLUMNS, utc_day("msg_time").alias("msg_date")))
     if mode == "overwrite_dates":
-        overwrite_partitions(rows, archive, ["event_date"])
+        overwrite_partitions(rows, archive, ARCHIVE_DATES)
     elif mode == "append":
-        write_table(rows, archive, ["event_date"], mode="append")
+        write_table(rows, archive, ARCHIVE_DATES, mode="append")
     else:
         raise ValueError(f"unknown archive mode {mode!r}")
 
@@ -107,7 +125,7 @@ def archive_by_date(clean: DataFrame, archive: str, mode: str = "overwrite_dates
 def clean_archive_by_date(spark: SparkSession, sf_dir: str, archive: str | None = None, mode: str = "overwrite_dates") -> DataFrame:
     """Write the clean feed as Parquet folders by observation date; return the archive read back."""
     out = archive or f"{run_folder(spark, 'clean_archive_by_date')}/archive"
-    archive_by_date(clean_feed(spark, sf_dir), out, mode)
+    archive_by_date(clean_feed_with_metadata(spark, sf_dir), out, mode)
     return spark.read.parquet(out).select(*CLEAN_COLUMNS, "event_date")
 
 
@@ -124,10 +142,9 @@ def backfill_normalize_range(
 ) -> DataFrame:
     """Re-normalize raw messages with broker dates in [start, end] and replace them in the archive.
 
-    The archive is partitioned by observation date and broker date, so the
-    rerun replaces exactly the partitions of the messages in range; archive
-    rows of other broker dates are untouched and a second run writes the same
-    rows.  Without dates, the whole span of the feed is re-run.
+    The archive is that of ``clean_archive_by_date``.  Partitions of broker dates in range are
+    replaced, and emptied where the re-run gives no rows for them; rows of other broker dates are
+    untouched.  Without dates, the whole span of the feed is re-run.
     """
     raw = tables.raw_feed(spark, sf_dir)
     # Plain timestamp bounds, so the range reaches the Parquet scan as pushed filters.
@@ -135,22 +152,29 @@ def backfill_normalize_range(
         raw = raw.filter(F.col("msg_time") >= F.lit(_utc_midnight(start)))
     if end is not None:
         raw = raw.filter(F.col("msg_time") < F.lit(_utc_midnight(end + _dt.timedelta(days=1))))
-    raw = raw.withColumn("_msg_date", utc_day("msg_time"))
-    rows = normalize_messages(raw, ("_msg_date",)).select(
-        *CLEAN_COLUMNS, utc_day("event_time").alias("event_date"), F.col("_msg_date").alias("msg_date")
-    )
+    shared_folder(spark)
+    rows = normalize_with_metadata(raw).select(*CLEAN_COLUMNS, "msg_time").checkpoint()
     target = archive or f"{run_folder(spark, 'backfill_normalize_range')}/archive"
-    overwrite_partitions(rows, target, ["event_date", "msg_date"])
-    written = spark.read.parquet(target)
-    if start is not None:
-        written = written.filter(F.col("msg_date") >= F.lit(start))
-    if end is not None:
-        written = written.filter(F.col("msg_date") <= F.lit(end))
-    return written.select(*CLEAN_COLUMNS, "event_date")
+
+    def in_range(df: DataFrame) -> DataFrame:
+        since = F.lit(True) if start is None else F.col("msg_date") >= F.lit(start)
+        return df.filter(since & (F.lit(True) if end is None else F.col("msg_date") <= F.lit(end)))
+
+    stored = try_read(spark, target)
+    if stored is not None:
+        made = rows.select(utc_day("event_time").alias("event_date"), utc_day("msg_time").alias("msg_date"))
+        stale = in_range(stored.select(*ARCHIVE_DATES)).distinct().join(made.distinct(), ARCHIVE_DATES, "left_anti").collect()
+        for day in stale:
+            empty = stored.drop(*ARCHIVE_DATES).limit(0)
+            write_table(empty, f"{target}/event_date={day.event_date}/msg_date={day.msg_date}", mode="overwrite")
+    archive_by_date(rows, target)
+    return in_range(spark.read.parquet(target)).select(*CLEAN_COLUMNS, "event_date")
 
 
 def sampled_feed_audit(spark: SparkSession, sf_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    return approx.sampled_feed_audit(clean_feed(spark, sf_dir), fraction, seed)
+    """A reproducible sample of the clean feed: the same rows on any cluster."""
+    raw = spark.read.parquet(tables.table_path(sf_dir, "raw_feed"))
+    return _normalize(approx.sampled_messages(raw, fraction, seed))
 
 
 # ---------------------------------------------------------------- history
@@ -163,18 +187,24 @@ def dedupe_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*CLEAN_COLUMNS)
 
 
+def _new_candidates(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
+    """What is to be merged into ``table``: the feed, and the stored history too where there is no table yet."""
+    feed = clean_feed_with_metadata(spark, sf_dir)
+    if try_read(spark, table) is not None:
+        return history.feed_candidates(feed)
+    return history.merge_candidates(tables.observation_history(spark, sf_dir), feed)
+
+
 def merge_feed_into_history(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
     """Upsert the clean feed into a history table stored by observation date.
 
-    The table is seeded from the stored history, then the feed is merged in;
-    only observation dates the feed touches are rewritten, and merging the
-    same feed again leaves the table unchanged.
+    A new table is written once, from the stored history and the feed together.  In an
+    existing one only observation dates the feed touches are rewritten, and merging the
+    same feed again leaves it unchanged.
     """
     table = table or f"{run_folder(spark, 'merge_feed_into_history')}/history"
-    seed = history.with_event_date(history.history_candidates(tables.observation_history(spark, sf_dir)))
-    upsert(spark, table, seed, history.MERGE_KEY, history.ORDER_COLUMNS, "event_date")
-    feed = history.with_event_date(history.feed_candidates(clean_feed_with_metadata(spark, sf_dir)))
-    upsert(spark, table, feed, history.MERGE_KEY, history.ORDER_COLUMNS, "event_date")
+    rows = history.with_event_date(_new_candidates(spark, sf_dir, table))
+    upsert(spark, table, rows, history.MERGE_KEY, history.ORDER_COLUMNS, "event_date")
     return spark.read.parquet(table).select(*CLEAN_COLUMNS)
 
 
@@ -186,10 +216,7 @@ def latest_conditions_per_city(spark: SparkSession, sf_dir: str, table: str | No
     """
     table = table or f"{run_folder(spark, 'latest_conditions_per_city')}/latest"
     order = ("event_time", *history.ORDER_COLUMNS)
-    seed = history.history_candidates(tables.observation_history(spark, sf_dir))
-    upsert(spark, table, seed, ("city",), order)
-    feed = history.feed_candidates(clean_feed_with_metadata(spark, sf_dir))
-    upsert(spark, table, feed, ("city",), order)
+    upsert(spark, table, _new_candidates(spark, sf_dir, table), ("city",), order)
     return spark.read.parquet(table).select(*CLEAN_COLUMNS)
 
 
@@ -213,40 +240,44 @@ def hourly_city_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def daily_city_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return summaries.daily_city_summary(merged_record(spark, sf_dir))
+    return summaries.daily_city_summary(
+        merged_record(spark, sf_dir, ["temperature_c", "precip_mm", "wind_gust_ms", "humidity_pct"])
+    )
 
 
 def wind_summary_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return summaries.wind_summary_daily(merged_record(spark, sf_dir))
+    return summaries.wind_summary_daily(
+        merged_record(spark, sf_dir, ["wind_speed_ms", "wind_gust_ms", "wind_direction_deg"])
+    )
 
 
 def city_day_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return summaries.city_day_completeness(merged_record(spark, sf_dir, materialize=True))
+    return summaries.city_day_completeness(observed_times(spark, sf_dir))
 
 
 def daily_extremes_top_k(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
-    return summaries.daily_extremes_top_k(merged_record(spark, sf_dir), k)
+    return summaries.daily_extremes_top_k(merged_record(spark, sf_dir, ["temperature_c"]), k)
 
 
 def hourly_resample_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return summaries.hourly_resample_latest(merged_record(spark, sf_dir))
+    return summaries.hourly_resample_latest(merged_record(spark, sf_dir, CLEAN_COLUMNS))
 
 
 def sigma_clipped_daily_temperature(spark: SparkSession, sf_dir: str) -> DataFrame:
     shared_folder(spark)
-    return summaries.sigma_clipped_daily_temperature(merged_record(spark, sf_dir, materialize=True))
+    return summaries.sigma_clipped_daily_temperature(merged_record(spark, sf_dir, ["temperature_c"]))
 
 
 def observation_gaps(spark: SparkSession, sf_dir: str, gap_seconds: int = 3 * 3600) -> DataFrame:
-    return timeseries.observation_gaps(merged_record(spark, sf_dir, materialize=True), gap_seconds)
+    return timeseries.observation_gaps(observed_times(spark, sf_dir), gap_seconds)
 
 
 def rolling_24h_temperature(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return timeseries.rolling_24h_temperature(merged_record(spark, sf_dir, materialize=True))
+    return timeseries.rolling_24h_temperature(merged_record(spark, sf_dir, ["temperature_c"], materialize=True))
 
 
 def rain_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return timeseries.rain_spells(merged_record(spark, sf_dir, materialize=True))
+    return timeseries.rain_spells(merged_record(spark, sf_dir, ["precip_mm"], materialize=True))
 
 
 def late_arrival_report(spark: SparkSession, sf_dir: str, lateness_seconds: int = 3600) -> DataFrame:
@@ -364,7 +395,7 @@ def place_region_clusters(spark: SparkSession, sf_dir: str, k: int = 8) -> DataF
 
 def next_hour_temperature_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     ship_package(spark)
-    return models.next_hour_temperature_forecast(merged_record(spark, sf_dir, materialize=True))
+    return models.next_hour_temperature_forecast(merged_record(spark, sf_dir, ["temperature_c"], materialize=True))
 
 
 def rain_nowcast_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -372,7 +403,7 @@ def rain_nowcast_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     from strato.plans.workspace import shared_folder
 
     shared_folder(spark)
-    record = merged_record(spark, sf_dir, materialize=True)
+    record = merged_record(spark, sf_dir, CLEAN_COLUMNS, materialize=True)
     current = history.latest_per_city(history.history_candidates(record)).select(*CLEAN_COLUMNS)
     return models.rain_nowcast_classifier(record, current)
 
@@ -428,15 +459,17 @@ def quarantine_rejected_responses(spark: SparkSession, sf_dir: str) -> DataFrame
 def ingest_sweep_all_or_nothing(spark: SparkSession, sf_dir: str, fail_fast: bool = False) -> DataFrame:
     """Publish a sweep's envelopes only when all of its responses are accepted.
 
-    With ``fail_fast`` the job raises, naming the failing sweeps, before
-    anything of them is published.
+    With ``fail_fast`` the job raises before anything is published; all failing
+    sweeps are in the table that the error names.
     """
     folder, checked = _stored_checked(spark, sf_dir, "ingest_sweep_all_or_nothing")
     failing = checked.filter(F.col("reject_reason").isNotNull()).select("sweep_id").distinct()
     if fail_fast:
-        shown = [r.sweep_id for r in failing.orderBy("sweep_id").limit(20).collect()]
-        if shown:
-            raise RuntimeError(f"sweeps with rejected responses, first {len(shown)}: {shown}")
+        write_table(failing, f"{folder}/failing_sweeps")
+        found = spark.read.parquet(f"{folder}/failing_sweeps")
+        if n := found.count():
+            few = [r.sweep_id for r in found.orderBy("sweep_id").limit(20).collect()]
+            raise RuntimeError(f"{n} sweeps with rejected responses, all listed in {folder}/failing_sweeps: {few}{' ...' if n > 20 else ''}")
     clean = sized_join(checked, failing, ["sweep_id"], "left_anti")
     _publish(clean, folder)
     return clean.select("response_id", "sweep_id", *FLAT_ENVELOPE_COLUMNS)

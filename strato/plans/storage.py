@@ -1,13 +1,14 @@
 """Writing tables: partitioned Parquet folders, date-scoped overwrites and keyed upserts.
 
 Upserts use Spark's dynamic partition overwrite: only the partitions that a
-batch touches are read, merged and rewritten.  The merged rows are
-checkpointed to the shared folder first, which cuts their lineage from the
-files about to be replaced and lets the write survive lost executors.
+batch touches are read, merged and rewritten.  The merged rows are written to a journal
+beside the table first.  A run that dies while it replaces files leaves a complete
+journal, which the next upsert applies before it reads the table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -31,9 +32,14 @@ def try_read(spark: SparkSession, path: str, schema: T.StructType | None = None)
         raise
 
 
+def _by_size(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather each partition's rows before a write, and split large ones: files follow data size, not task count."""
+    return df.hint("rebalance", *partition_by)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Write ``df`` as Parquet, optionally in ``col=value`` folders."""
-    writer = df.write.mode(mode)
+    writer = (_by_size(df, partition_by) if partition_by else df).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -42,7 +48,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df``; all others stay untouched."""
     (
-        df.write.mode("overwrite")
+        _by_size(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -79,6 +85,7 @@ def upsert(
     city-keyed table), never for date partitions of a large history.
     """
     shared_folder(spark)
+    _finish_interrupted(spark, path, partition_by)
     columns = list(updates.columns)
     existing = try_read(spark, path, updates.schema)
     if existing is not None and partition_by:
@@ -97,8 +104,38 @@ def upsert(
     combined = existing.select(*columns).withColumn("_stored", F.lit(1)).unionByName(
         updates.withColumn("_stored", F.lit(0))
     )
-    merged = clustered(keep_last(combined, keys, [*order, "_stored"]).drop("_stored")).checkpoint()
+    journal = f"{_journals(path)}/{uuid.uuid4().hex}"
+    clustered(keep_last(combined, keys, [*order, "_stored"]).drop("_stored")).write.parquet(journal)
+    _replace(spark, path, journal, partition_by)
+    # Made above, and of no use once its rows are in the table.
+    _files(spark, journal).delete(spark._jvm.org.apache.hadoop.fs.Path(journal), True)
+
+
+def _files(spark: SparkSession, path: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def _journals(path: str) -> str:
+    return f"{path.rstrip('/')}-journal"
+
+
+def _replace(spark: SparkSession, path: str, journal: str, partition_by: str | None) -> None:
+    """Put a journal's rows into the table and mark it as applied."""
+    rows = spark.read.parquet(journal)
     if partition_by:
-        overwrite_partitions(merged, path, [partition_by])
+        overwrite_partitions(rows, path, [partition_by])
     else:
-        write_table(merged, path, mode="overwrite")
+        write_table(rows, path, mode="overwrite")
+    _files(spark, path).create(spark._jvm.org.apache.hadoop.fs.Path(f"{journal}.applied"), True).close()
+
+
+def _finish_interrupted(spark: SparkSession, path: str, partition_by: str | None) -> None:
+    """Apply again what a run that died had written in full but not yet put into the table."""
+    hadoop, files = spark._jvm.org.apache.hadoop.fs.Path, _files(spark, path)
+    if not files.exists(hadoop(_journals(path))):
+        return
+    for found in files.listStatus(hadoop(_journals(path))):
+        journal = found.getPath().toString()
+        complete = found.isDirectory() and files.exists(hadoop(f"{journal}/_SUCCESS"))
+        if complete and not files.exists(hadoop(f"{journal}.applied")):
+            _replace(spark, path, journal, partition_by)

@@ -97,13 +97,6 @@ def stream_writer(df: DataFrame, sink: Endpoint, checkpoint: str) -> DataStreamW
     return w.option("checkpointLocation", checkpoint).outputMode("append")
 
 
-def write_clean_stream(clean: DataFrame, sink: Endpoint, checkpoint: str) -> DataStreamWriter:
-    """Writer appending clean rows to ``sink`` as compact JSON messages (nulls omitted), not yet started."""
-    from strato.functions.codecs import encode_clean
-
-    return stream_writer(encode_clean(clean), sink, checkpoint)
-
-
 def publish_raw(envelopes: DataFrame, sink: Endpoint) -> None:
     """Publish flat envelope rows to the raw topic as UTF-8 JSON with nulls kept and no key."""
     from strato.operators.provider import envelope_messages

@@ -1,9 +1,9 @@
 """Fetching current conditions: locations to requests to stored provider responses.
 
 The HTTP calls run on executors inside ``mapInPandas``, one partition per
-task.  Pacing is per task: with ``p`` partitions and an overall budget of
-``rate`` calls per second, each task waits ``p / rate`` seconds between its
-calls, so the whole sweep stays within the budget however the tasks are
+task.  Every call has a time slot of its own: with ``p`` partitions and an overall
+budget of ``rate`` calls per second, slots are ``1 / rate`` seconds apart and
+each task owns every ``p``-th one, so no two calls are closer however the tasks are
 scheduled (leave speculative execution off for fetch jobs).
 
 Fetching is a side effect inside a lazy plan, so :func:`sweep_locations`
@@ -17,6 +17,7 @@ message: failures are recorded by exception class only.
 
 from __future__ import annotations
 
+import math
 import os
 import time
 import urllib.error
@@ -26,6 +27,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,17 +79,20 @@ def fetch_observations(requests: DataFrame, settings: FetchSettings, transport:
     """
     ship_package(requests.sparkSession)
     partitions = requests.rdd.getNumPartitions()
-    interval = partitions / settings.rate_per_second if settings.rate_per_second > 0 else 0.0
+    slot = 1 / settings.rate_per_second if settings.rate_per_second > 0 else 0.0
+    began = time.time()
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key = os.environ.get(settings.key_variable) if settings.key_variable else None
-        first = True
+        task = TaskContext.get().partitionId()
+        turn = -1
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
-                if not first and interval:
-                    time.sleep(interval)
-                first = False
+                if slot:
+                    # The task's next turn that is still to come; turns missed while busy are lost.
+                    turn = max(turn + 1, math.ceil(((time.time() - began) / slot - task) / partitions))
+                    time.sleep(max(0.0, began + (turn * partitions + task) * slot - time.time()))
                 params = {k: v for k, v in dict(row.params).items() if v is not None}
                 status, body, error = None, None, None
                 if key is None and settings.key_variable:

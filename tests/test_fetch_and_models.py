@@ -77,7 +77,7 @@ def test_sweep_publishes_checked_envelopes(spark, scratch):
     assert all(json.loads(r.body)["keyed"] for r in stored.filter("status = 200").collect())
     assert {r.place_id for r in out.collect()} == {1}
     rejected = spark.read.parquet(os.path.join(scratch, "rejected"))
-    assert {r.place_id: r.reject_reason for r in rejected.collect()} == {2: "http_error"}
+    assert {r.place_id: r.reject_reason for r in rejected.collect()} == {2: "http_error", 3: "no_response"}
     for folder in ("responses", "rejected", "raw"):
         for root, _dirs, files in os.walk(os.path.join(scratch, folder)):
             for f in files:

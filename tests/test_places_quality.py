@@ -267,10 +267,6 @@ def test_approx_within_bounds(spark, sf01):
         for q, v in ((0.1, r.p10_c), (0.5, r.p50_c), (0.9, r.p90_c)):
             ranks = [i for i, x in enumerate(xs) if x == v]
             assert ranks and min(abs(i - q * n) for i in ranks) <= max(1, 0.01 * n) + 1
-    sample = approx.sampled_feed_audit(clean, 0.2, 3)
-    n = clean.count()
-    assert abs(sample.count() - 0.2 * n) <= 4 * math.sqrt(n * 0.2 * 0.8)
-    assert sample.count() == approx.sampled_feed_audit(clean, 0.2, 3).count()
 
 
 names = st.one_of(st.none(), st.text(max_size=30))
