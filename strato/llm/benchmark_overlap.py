@@ -130,7 +130,8 @@ def benchmark_overlap(
     items = benchmark.select(F.col("item_id").cast("string").alias("i"), F.col("text").alias("t")).dropna()
     size = items.agg(F.coalesce(F.sum(F.octet_length("t")), F.lit(0))).first()[0]
     blocks = size // block_bytes + 1
-    parts = []
+    columns = [c for c in docs.columns if c != name]
+    docs, parts = docs.select(F.struct(*docs.columns).alias("_row"), "text"), []
     for b in range(blocks):
         block = items.filter(F.pmod(F.xxhash64("i", "t"), F.lit(blocks)) == b)
         parts.append(f"_overlap_{b}")
@@ -152,7 +153,7 @@ def benchmark_overlap(
         F.array_sort(F.array_distinct(F.transform(found, lambda m: m["item_id"]))).alias("items"),
         found.alias("matches"),
     )
-    return docs.withColumn(name, overlap).drop(*parts)
+    return docs.select(*[F.col("_row")[c].alias(c) for c in columns], overlap.alias(name))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

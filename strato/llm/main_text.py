@@ -58,6 +58,8 @@ class PageTree(HTMLParser):
         self.root = self.at = Node("html", None)
         self.nodes: list[Node] = [self.root]
         self.feed(html.replace("<![", "<! ["))  # a marked section is a comment in a web page
+        if html.rfind("<!") > html.rfind(">"):
+            self.feed(">")  # and one left open ends with the page
         self.close()
 
     def _close(self, tags: set[str], within: frozenset[str]) -> None:

@@ -74,7 +74,7 @@ def _first_and_last(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray
     order = np.lexsort((doc_ids, hashes))
     hashes, doc_ids = hashes[order], doc_ids[order]
     begin = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, np.int64)
-    end = np.append(begin[1:], len(hashes)) - 1 if len(begin) else begin
+    end = np.append(begin, len(hashes))[1:] - 1
     return hashes[begin], doc_ids[begin], doc_ids[end]
 
 
@@ -84,7 +84,7 @@ def _deal(block: int, buckets: int, hashes: np.ndarray, first: np.ndarray) -> pa
     order = np.argsort(bucket, kind="stable")
     bucket, hashes, first = bucket[order], hashes[order], first[order]
     used, begin = np.unique(bucket, return_index=True)
-    ends = np.append(begin[1:], len(bucket))
+    ends = np.append(begin, len(bucket))[1:]
     cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(begin, ends, strict=True)], pa.binary())
     return pa.table({"block": np.full(len(used), block), "bucket": used, "hashes": cut(hashes), "first": cut(first)})
 

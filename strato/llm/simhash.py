@@ -155,7 +155,7 @@ def without_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: i
     """
     found = near_duplicates(docs.filter(F.col("doc_id").isNotNull()), shingle, max_bits)
     first = found.filter(F.col("doc_id") == F.col("component_id")).groupBy("component_id").agg(F.min("text_hash").alias("_hash"))
-    keyed = docs.withColumn("_hash", F.xxhash64("text"))
-    chosen = keyed.join(first.withColumnRenamed("component_id", "doc_id"), ["doc_id", "_hash"], "left_semi")
-    kept = chosen.dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    keyed = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), F.struct(*docs.columns).alias("_row"))
+    chosen = keyed.join(first.withColumnRenamed("component_id", "_id"), ["_id", "_hash"], "left_semi")
+    kept = chosen.dropDuplicates(["_id", "_hash"]).select("_row.*")
     return kept.unionByName(docs.filter(F.col("doc_id").isNull()))

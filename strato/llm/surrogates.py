@@ -122,10 +122,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     ``key`` decides the surrogates: who has it can repeat them, nobody else can.  Null texts
     stay null, and repeated rows are replaced alike.
     """
-    columns = docs.columns
+    row = F.struct(*docs.columns).alias("_row")
     clean = docs.filter(F.coalesce(~F.col("text").rlike(PATTERN), F.lit(True)))
     matches = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
-    found = docs.filter(F.col("text").rlike(PATTERN)).withColumn("_matches", matches)
+    found = docs.filter(F.col("text").rlike(PATTERN)).select(row, "text", matches.alias("_matches"))
     found = found.withColumn("_parts", F.array_sort(F.array_distinct(F.flatten(F.transform("_matches", _parts)))))
     # Texts with the same values share one lookup table, and none holds more than a text's own values.
     sets = found.select("_parts").distinct().checkpoint()
@@ -141,4 +141,4 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     between = F.split("text", PATTERN, -1)
     surrogates = F.concat(F.transform("_matches", replaced), F.array(F.lit("")))
     text = F.array_join(F.zip_with(between, surrogates, lambda a, b: F.concat(a, b)), "")
-    return clean.unionByName(looked_up.withColumn("text", text).select(*columns))
+    return clean.unionByName(looked_up.select(*[text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns]))
