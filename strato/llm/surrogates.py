@@ -26,6 +26,13 @@ PATTERN = "|".join(
         rf"(?<![\p{{L}}])(?:{FEMALE_TITLES}|{MALE_TITLES})\.? {NAME}(?: {NAME})?",
     )
 )
+#: What every match but an e-mail address must hold, quick to look for: most texts need no closer search.
+TITLE_LETTERS = "".join(sorted({t[0] for t in f"{FEMALE_TITLES}|{MALE_TITLES}".split("|")}))
+HINTS = (
+    r"[0-9][0-9 .()-]{6}",
+    r"[0-9a-fA-F]{32}",
+    rf"(?=[{TITLE_LETTERS}])(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}",
+)
 #: Sixteen syllables for each script that names are made in.
 SYLLABLES = {
     "latin": "ba be do du fa ka le lo ma mi na no ra ro sa ti".split(),
@@ -34,6 +41,14 @@ SYLLABLES = {
 }
 
 
+def holds_personal_data(text: Column) -> Column:
+    """Whether anything in ``text`` is to be replaced; false for null."""
+    likely = text.contains("@")
+    for hint in HINTS:
+        likely = likely | text.rlike(hint)
+    return F.coalesce(likely & text.rlike(PATTERN), F.lit(False))
+
+
 def _parts(match: Column) -> Column:
     """What of a match is replaced as a unit, each led by its kind: a name's words one by one, else all of it."""
     words = F.split(match, " ")
@@ -123,9 +138,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     stay null, and repeated rows are replaced alike.
     """
     row = F.struct(*docs.columns).alias("_row")
-    clean = docs.filter(F.coalesce(~F.col("text").rlike(PATTERN), F.lit(True)))
+    clean = docs.filter(~holds_personal_data(F.col("text")))
     matches = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
-    found = docs.filter(F.col("text").rlike(PATTERN)).select(row, "text", matches.alias("_matches"))
+    found = docs.filter(holds_personal_data(F.col("text"))).select(row, "text", matches.alias("_matches"))
     found = found.withColumn("_parts", F.array_sort(F.array_distinct(F.flatten(F.transform("_matches", _parts)))))
     # Texts with the same values share one lookup table, and none holds more than a text's own values.
     sets = found.select("_parts").distinct().checkpoint()
