@@ -4,8 +4,8 @@ A word's Kneser-Ney count is the number of different contexts it stands in; here
 a context is a labelled document.  Each class discounts these counts and backs off
 to shared counts: in how many documents of the whole corpus the word stands.  Rare expressions
 thus have the same odds in both classes.  A text's evidence is the difference
-of its log-likelihoods per word, less the difference of its median word: that
-takes out what the classes differ in by language or subject.
+of its log-likelihoods per word, each taken relative to the shared counts: words that both
+classes know only from there, whatever their language or subject, weigh nothing.
 """
 
 import math
@@ -41,7 +41,7 @@ class ToxicityModel:
         if not own:
             return 0.0
         get, others = self.odds.get, self.others
-        return _evidence(np.array([get(w, others) for w in own]))
+        return _evidence(np.array([get(w, others) for w in own]) - others)
 
     def score(self, text: str | None) -> float:
         """From 0 to 1, higher for toxic texts; 0.5 divides them."""
@@ -50,8 +50,8 @@ class ToxicityModel:
 
 
 def _evidence(odds: np.ndarray) -> float:
-    """Mean over a text's words beyond its median word; the root brings dense and sparse insults closer."""
-    x = float(odds.mean() - np.median(odds))
+    """Mean over a text's words; the root brings dense and sparse insults closer."""
+    x = float(odds.mean())
     return math.copysign(math.sqrt(abs(x)), x)
 
 
@@ -92,10 +92,10 @@ def fit_toxicity(texts: list[str], toxic: list[bool], documents_with: dict[bytes
         unseen = np.zeros(len(y))
         for f in range(FOLDS):
             rest = counts.sum(1) - counts[:, f]
-            odds, _ = _log_odds(rest[1], rest[0], shared, discount)
+            odds, others = _log_odds(rest[1], rest[0], shared, discount)
             for i in np.flatnonzero(part == f):
                 if len(ids[i]):
-                    unseen[i] = _evidence(odds[ids[i]])
+                    unseen[i] = _evidence(odds[ids[i]] - others)
         line, loss = _line(unseen, y, rate)
         if best is None or loss < best[0]:
             best = loss, discount, line
