@@ -9,6 +9,16 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds))
 
 
+def document_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``_id`` and ``label`` (0 or 1) of each labelled document; one labelled both ways takes the more frequent label, 1 on a tie."""
+    return (
+        labels.select(F.col("doc_id").alias("_id"), F.col(label).alias("_y"))
+        .dropna()
+        .groupBy("_id")
+        .agg((F.avg("_y") >= 0.5).cast("int").alias("label"))
+    )
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """At most ``per_class`` documents of each class: ``text`` and ``label`` (0 or 1), one row per document.
 
@@ -16,12 +26,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     takes the more frequent label, 1 on a tie.  The choice follows a hash of the id,
     so it is the same on every run and does not depend on how rows are stored.
     """
-    known = (
-        labels.select(F.col("doc_id").alias("_id"), F.col(label).alias("_y"))
-        .dropna()
-        .groupBy("_id")
-        .agg((F.avg("_y") >= 0.5).cast("int").alias("label"))
-    )
+    known = document_labels(labels, label)
     picked = [
         known.filter(F.col("label") == y).orderBy(F.xxhash64("_id"), "_id").limit(per_class) for y in (0, 1)
     ]

@@ -18,13 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strato.llm.labelled import labelled_sample
+from strato.llm.labelled import document_labels, labelled_sample
 from strato.llm.words import words
+from strato.plans.joins import sized_join
+from strato.plans.workspace import shared_folder
 
 PER_CLASS = 3_000
 #: Discounts to choose from, in standard deviations above what the shared counts explain.
 DISCOUNTS = (3.0, 4.0, 5.0, 6.0, 8.0)
-FOLDS = 4
+#: Different words that a task counts before it passes them on.
+WORDS_HELD = 300_000
 
 
 @dataclass
@@ -32,16 +35,12 @@ class ToxicityModel:
     """``odds`` holds the log-likelihood difference of words that differ between the classes."""
 
     odds: dict[bytes, float]
-    others: float
     slope: float = 1.0
     offset: float = 0.0
 
     def evidence(self, text: str | None) -> float:
-        own = words(text)
-        if not own:
-            return 0.0
-        get, others = self.odds.get, self.others
-        return _evidence(np.array([get(w, others) for w in own]) - others)
+        get = self.odds.get
+        return _evidence([get(w, 0.0) for w in words(text)])
 
     def score(self, text: str | None) -> float:
         """From 0 to 1, higher for toxic texts; 0.5 divides them."""
@@ -49,59 +48,64 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-min(max(x, -500), 500)))
 
 
-def _evidence(odds: np.ndarray) -> float:
+@dataclass
+class WordCounts:
+    """In how many documents words stand: ``shared`` of all, ``classes`` of the ordinary (0) and the toxic (1) ones.
+
+    The totals are sums over every word of the corpus, also those not listed in ``words``.
+    """
+
+    words: list[bytes]
+    shared: np.ndarray
+    classes: np.ndarray
+    shared_total: int
+    class_totals: np.ndarray
+
+
+def _evidence(odds: list[float]) -> float:
     """Mean over a text's words; the root brings dense and sparse insults closer."""
-    x = float(odds.mean())
+    x = math.fsum(odds) / max(len(odds), 1)
     return math.copysign(math.sqrt(abs(x)), x)
 
 
-def _log_odds(toxic: np.ndarray, ordinary: np.ndarray, shared: np.ndarray, discount: float) -> tuple[np.ndarray, float]:
-    """Each word's difference of discounted, backed-off log chances, and that of a word with no counts."""
+def _log_odds(counts: WordCounts, discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's difference of discounted, backed-off log chances relative to the shared counts.
 
-    def chance(counts: np.ndarray) -> tuple[np.ndarray, float]:
-        expected = counts.sum() * shared
-        kept = np.maximum(counts - expected - discount * np.sqrt(expected + 1), 0) / max(counts.sum(), 1)
-        spare = 1 - kept.sum()
-        return kept + spare * shared, spare
+    The second result has a row for each class: the same for a document of that class that was not counted.
+    """
+    shared, totals = counts.shared / counts.shared_total, counts.class_totals[:, None]
+    expected = totals * shared
+
+    def kept(n: np.ndarray) -> np.ndarray:
+        return np.maximum(n - expected - discount * np.sqrt(expected + 1), 0) / totals
 
-    (a, spare_a), (b, spare_b) = chance(toxic), chance(ordinary)
-    return np.log(a) - np.log(b), math.log(spare_a / spare_b)
+    spare = 1 - kept(counts.classes).sum(1, keepdims=True)
+    ordinary, toxic = np.log1p(kept(counts.classes) / (spare * shared))
+    ordinary_less, toxic_less = np.log1p(kept(counts.classes - 1) / (spare * shared))
+    return toxic - ordinary, np.stack([toxic - ordinary_less, toxic_less - ordinary])
 
 
-def fit_toxicity(texts: list[str], toxic: list[bool], documents_with: dict[bytes, int], rate: float) -> ToxicityModel:
-    """Fit both word models and the line that turns evidence into a score.
+def fit_toxicity(texts: list[str], toxic: list[bool], counts: WordCounts, rate: float) -> ToxicityModel:
+    """Choose the discount and fit the line that turns evidence into a score, on texts that are among the counted ones.
 
-    ``documents_with`` tells for each word of these texts in how many documents of the
-    corpus it stands, ``rate`` the share of toxic documents.  The discount and the line come from evidence on texts that the models have not seen.
+    ``rate`` is the share of toxic documents.  Each text's evidence comes from counts without that text.
     """
     y = np.array(toxic, bool)
     if y.all() or not y.any():
-        return ToxicityModel({}, 0.0, 0.0, -5.0)
-    index = {w: i for i, w in enumerate(documents_with)}
-    shared = np.array(list(documents_with.values()), float) + 1
-    shared /= shared.sum()
-    ids = [np.array([index[w] for w in words(t)], np.int64) for t in texts]
-    part = np.zeros(len(y), int)
-    for k in (True, False):
-        part[y == k] = np.arange((y == k).sum()) % FOLDS
-    counts = np.zeros((2, FOLDS, len(index)))
-    for t, k, f in zip(ids, y, part, strict=True):
-        counts[int(k), f, np.unique(t)] += 1
+        return ToxicityModel({}, 0.0, -5.0)
+    index = {w: i for i, w in enumerate(counts.words)}
+    ids = [[index.get(w, -1) for w in words(t)] for t in texts]
     best: tuple[float, float, tuple[float, float]] | None = None
     for discount in DISCOUNTS:
-        unseen = np.zeros(len(y))
-        for f in range(FOLDS):
-            rest = counts.sum(1) - counts[:, f]
-            odds, others = _log_odds(rest[1], rest[0], shared, discount)
-            for i in np.flatnonzero(part == f):
-                if len(ids[i]):
-                    unseen[i] = _evidence(odds[ids[i]] - others)
-        line, loss = _line(unseen, y, rate)
+        # The last place is for words that are not listed.
+        unseen = [[*row, 0.0] for row in _log_odds(counts, discount)[1].tolist()]
+        evidence = np.array([_evidence([unseen[k][i] for i in t]) for t, k in zip(ids, y.astype(int).tolist(), strict=True)])
+        line, loss = _line(evidence, y, rate)
         if best is None or loss < best[0]:
             best = loss, discount, line
     _, discount, line = best
-    odds, others = _log_odds(*counts.sum(1)[::-1], shared, discount)
-    return ToxicityModel({w: float(odds[i]) for w, i in index.items() if abs(odds[i] - others) > 1e-9}, others, *line)
+    odds = _log_odds(counts, discount)[0].tolist()
+    return ToxicityModel({w: x for w, x in zip(counts.words, odds, strict=True) if x}, *line)
 
 
 def _line(x: np.ndarray, y: np.ndarray, rate: float) -> tuple[tuple[float, float], float]:
@@ -117,36 +121,62 @@ def _line(x: np.ndarray, y: np.ndarray, rate: float) -> tuple[tuple[float, float
     return (max(float(b[0] / scale), 0.0), float(b[1])), loss
 
 
-def documents_with_words(docs: DataFrame, vocabulary: list[bytes]) -> dict[bytes, int]:
-    """In how many rows of ``docs`` each word stands, counted over all whole texts.
+def count_words(docs: DataFrame, labels: DataFrame) -> WordCounts:
+    """Count every word of all whole texts, and by class those of all labelled documents.
 
-    Tasks count their own documents first; the result has one row per word of the vocabulary.
+    Only words that some class has more often than the shared counts explain come back.
     """
-    index = {w: i for i, w in enumerate(vocabulary)}
+    shared_folder(docs.sparkSession)
+    known = document_labels(labels, "toxic").withColumnRenamed("_id", "doc_id")
+    texts = sized_join(docs.select("doc_id", "text"), known, ["doc_id"], "left").select("text", "label")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
-        for batch in batches:
-            for t in batch.column(0):
-                seen.update(index.keys() & set(words(t.as_py())))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([index[w] for w in seen], pa.int32()), pa.array(list(seen.values()), pa.int64())], ["word", "n"]
-        )
+        seen: tuple[Counter[bytes], ...] = (Counter(), Counter(), Counter())
 
-    rows = docs.select("text").mapInArrow(count, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
-    return dict.fromkeys(vocabulary, 0) | {vocabulary[r["word"]]: r["n"] for r in rows}
+        def counted() -> pa.RecordBatch:
+            columns = [pa.array([c[w] for w in seen[2]], pa.int64()) for c in seen]
+            return pa.RecordBatch.from_arrays([pa.array(seen[2], pa.binary()), *columns], ["word", "ordinary", "toxic", "n"])
+
+        for batch in batches:
+            for text, label in zip(*batch.columns, strict=True):
+                own = set(words(text.as_py()))
+                seen[2].update(own)
+                if label.is_valid:
+                    seen[label.as_py()].update(own)
+                if len(seen[2]) >= WORDS_HELD:
+                    yield counted()
+                    for c in seen:
+                        c.clear()
+        yield counted()
+
+    names = ("ordinary", "toxic", "n")
+    rows = texts.mapInArrow(count, "word binary, ordinary long, toxic long, n long")
+    each = rows.groupBy("word").agg(*[F.sum(c).alias(c) for c in names]).checkpoint()
+    totals = [x or 0 for x in each.agg(*[F.sum(c) for c in names]).first()]
+
+    def stands_out(c: str, total: int) -> Column:
+        expected = F.col("n") * (total / max(totals[2], 1))
+        return F.col(c) > expected + min(DISCOUNTS) * F.sqrt(expected + 1)
+
+    found = each.filter(stands_out("ordinary", totals[0]) | stands_out("toxic", totals[1])).orderBy("word").collect()
+    return WordCounts(
+        [bytes(r["word"]) for r in found],
+        np.array([r["n"] for r in found], float),
+        np.array([[r[c] for r in found] for c in names[:2]], float),
+        totals[2],
+        np.array(totals[:2], float),
+    )
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
-    """Learn from ``labels`` (doc_id, toxic), of at most ``per_class`` documents of each class.
+    """Learn from ``labels`` (doc_id, toxic): words from all labelled documents, the shared counts from every document.
 
-    The vocabulary is that of the labelled texts, so the model's size has a bound;
-    the shared counts come from every document.  Without both classes all scores are low.
+    At most ``per_class`` documents of each class serve to choose the discount and to fit the score's line.
+    Without both classes all scores are low.
     """
     rows = labelled_sample(docs, labels, "toxic", per_class).collect()
     rate = labels.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
-    vocabulary = sorted({w for r in rows for w in words(r["text"])})
-    return fit_toxicity([r["text"] for r in rows], [r["label"] == 1 for r in rows], documents_with_words(docs, vocabulary), rate)
+    return fit_toxicity([r["text"] for r in rows], [r["label"] == 1 for r in rows], count_words(docs, labels), rate)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
