@@ -28,22 +28,30 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 #: An element in a row of its like ends the one before it.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Words in class, id or role that mark what surrounds an article.
-SURROUNDINGS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|"
+SURROUNDINGS = (
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|"
     r"footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|replies|"
-    r"search|share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+    r"search|share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|widget)"
 )
+#: Words that only tell the place or form of what they stand with.
+FORMS = (
+    r"(?:area|articles?|bar|block|bottom|box|buttons?|container|form|global|icons?|inner|items?|left|links?|list|main|outer|"
+    r"page|panel|posts?|primary|right|secondary|section|site|slot|top|unit|wrap|wrapper|[0-9]+)"
+)
+MENTIONED = re.compile(rf"(?:^|[\s_-]){SURROUNDINGS}(?:$|[\s_-])", re.I)
+#: A name made of such words only; "has-sidebar" and "related-work" speak of something else.
+NAMED = re.compile(rf"(?:^|\s)(?:{FORMS}[_-]+)*{SURROUNDINGS}(?:[_-]+(?:{SURROUNDINGS}|{FORMS}))*(?:$|\s)", re.I)
 SPACES = re.compile(r"\s+")
 SIBLING_SHARE = 0.2
 
 
 class Node:
-    __slots__ = ("tag", "parent", "items", "dropped", "points", "length", "linked")
+    __slots__ = ("tag", "parent", "items", "dropped", "marks", "points", "length", "linked")
 
     def __init__(self, tag: str, parent: "Node | None", dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.items: list[Node | str] = []
+        self.marks = ""
         self.points, self.length, self.linked = 0.0, 0, 0
 
     def score(self) -> float:
@@ -81,10 +89,12 @@ class PageTree(HTMLParser):
             return
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        dropped = tag in DROPPED or hidden or tag not in ("html", "body", "article", "main") and bool(SURROUNDINGS.search(named))
+        dropped = tag in DROPPED or hidden
         if tag == "header":
             dropped = dropped or not self._inside({"article", "main"})
         self.at.items.append(node := Node(tag, self.at, dropped or self.at.dropped))
+        if tag not in ("html", "body", "article", "main") and MENTIONED.search(named):
+            node.marks = named
         self.nodes.append(node)
         self.at = node
 
@@ -105,6 +115,46 @@ class PageTree(HTMLParser):
             self.at.items.append(data)
 
 
+def _measure(nodes: list[Node]) -> None:
+    """Set how much text each element holds, and how much of it inside links."""
+    for node in nodes:
+        node.length = node.linked = 0
+    for node in reversed(nodes):  # children come after their parents
+        node.length += sum(len(x.strip()) for x in node.items if isinstance(x, str))
+        if node.tag == "a":
+            node.linked = node.length
+        if node.parent is not None and not node.dropped:
+            node.parent.length += node.length
+            node.parent.linked += node.linked
+
+
+def _mostly_links(node: Node) -> bool:
+    return 2 * node.linked >= node.length
+
+
+def _drop_surroundings(nodes: list[Node]) -> None:
+    """Drop elements by their names, but none around the article or most of the page's paragraph text.
+
+    An element whose name only mentions surroundings goes if it is mostly links.
+    """
+    around: set[int] = set()
+    articles = [x for x in nodes if x.tag in ("article", "main") and x.length and not x.dropped]
+    if articles:
+        node: Node | None = max(articles, key=lambda x: x.length)
+        while node is not None:
+            around.add(id(node))
+            node = node.parent
+    else:
+        written = {id(x): x.length - x.linked if x.tag in ("p", "pre") and not x.dropped else 0 for x in nodes}
+        for x in reversed(nodes):
+            if x.parent is not None:
+                written[id(x.parent)] += written[id(x)]
+        around = {i for i, n in written.items() if 2 * n > written[id(nodes[0])]}
+    for x in nodes:
+        named = x.marks and id(x) not in around and (NAMED.search(x.marks) or _mostly_links(x))
+        x.dropped = x.dropped or bool(named) or x.parent is not None and x.parent.dropped
+
+
 def _blocks(top: list[Node]) -> list[tuple[Node, str]]:
     """The text blocks below ``top`` in page order, each with the element that sets it apart."""
     out: list[tuple[Node, str]] = []
@@ -145,14 +195,10 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     tree = PageTree(html)
-    for node in reversed(tree.nodes):  # children come after their parents
-        own = sum(len(x.strip()) for x in node.items if isinstance(x, str))
-        node.length += own
-        if node.tag == "a":
-            node.linked = node.length
-        if node.parent is not None and not node.dropped:
-            node.parent.length += node.length
-            node.parent.linked += node.linked
+    _measure(tree.nodes)
+    if any(x.marks for x in tree.nodes):
+        _drop_surroundings(tree.nodes)
+        _measure(tree.nodes)
     scored: dict[int, Node] = {}
     for block, text in _blocks([tree.root]):
         points = 1 + text.count(",") + min(len(text) / 100, 3)
