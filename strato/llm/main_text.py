@@ -3,7 +3,8 @@
 Every text block gives points to its parent and half as many to its
 grandparent: one, one more per comma, and up to three for length.  A
 container's points are discounted by the share of its text inside links.  The
-best container is kept together with those of its siblings that score well.
+best container is kept, with the whole article or main element around it, and
+so is all text beside it that is not mostly links.
 """
 
 import re
@@ -42,7 +43,6 @@ MENTIONED = re.compile(rf"(?:^|[\s_-]){SURROUNDINGS}(?:$|[\s_-])", re.I)
 #: A name made of such words only; "has-sidebar" and "related-work" speak of something else.
 NAMED = re.compile(rf"(?:^|\s)(?:{FORMS}[_-]+)*{SURROUNDINGS}(?:[_-]+(?:{SURROUNDINGS}|{FORMS}))*(?:$|\s)", re.I)
 SPACES = re.compile(r"\s+")
-SIBLING_SHARE = 0.2
 
 
 class Node:
@@ -211,25 +211,38 @@ def main_text(html: str | None) -> str:
             share, node = share / 2, node.parent
     if not scored:
         return ""
-    best = max(scored.values(), key=Node.score)
-    kept = [best]
-    if best.parent is not None:
-        least = best.score() * SIBLING_SHARE
-        kept = [
-            x
-            for x in best.parent.items
-            if isinstance(x, Node) and not x.dropped and (x is best or _own_score(x) >= max(least, 1e-9))
-        ]
-    return "\n".join(text for _, text in _blocks(kept))
-
-
-def _own_score(node: Node) -> float:
-    """A sibling's score; a block of text beside the best container counts by what it would give."""
-    if node.points:
-        return node.score()
-    if node.tag in ("p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "table") and node.length:
-        return float("inf") if node.linked < node.length / 4 else 0.0
-    return 0.0
+    best = node = max(scored.values(), key=Node.score)
+    while node is not None:
+        if node.tag in ("article", "main"):
+            best = node
+        node = node.parent
+    if best.parent is None:
+        return "\n".join(text for _, text in _blocks([best]))
+    _drop_links_beside(best)
+    return "\n".join(text for _, text in _blocks([best.parent]))
+
+
+def _drop_links_beside(best: Node) -> None:
+    """Of what stands beside ``best``, drop blocks and lines that are mostly links."""
+    line: list[Node | str] = []
+    kept: list[Node | str] = []
+
+    def end() -> None:
+        length = sum(len(x.strip()) if isinstance(x, str) else x.length for x in line if isinstance(x, str) or not x.dropped)
+        linked = sum(x.linked for x in line if isinstance(x, Node) and not x.dropped)
+        if 2 * linked < length:
+            kept.extend(line)
+        line.clear()
+
+    for item in best.parent.items:
+        if isinstance(item, Node) and (item is best or item.tag in BLOCKS):
+            end()
+            if item is best or not _mostly_links(item):
+                kept.append(item)
+        else:
+            line.append(item)
+    end()
+    best.parent.items = kept
 
 
 def extract_main_text(html: Column) -> Column:
