@@ -1,7 +1,8 @@
 """Replacing personal data by surrogates of the same kind.
 
 E-mail addresses, phone and card numbers, IP addresses, secret tokens and names
-behind a title are found by pattern.  Each distinct value gets a replacement drawn from a
+behind a title are found by pattern, and such a name also where the same text has it alone.
+Names that a text never gives a title, and local phone numbers in groups other than 3-3-4 digits, are not recognised.  Each distinct value gets a replacement drawn from a
 keyed hash: digits stay digits, letters keep their case, names keep script and gender.
 The same value has the same surrogate in every document; two values never share
 one, and no surrogate is a value that really occurs.
@@ -14,7 +15,13 @@ from strato.plans.workspace import shared_folder
 
 FEMALE_TITLES = "Mrs|Ms|Miss|Madam|Frau|Señora|Sra|Madame|Mme|Mademoiselle|Signora|Госпожа|Κυρία"
 MALE_TITLES = "Mr|Sir|Herr|Señor|Sr|Monsieur|Signor|Господин|Κύριος"
-NAME = r"\p{Lu}[\p{L}'’-]+"
+TITLES = f"{FEMALE_TITLES}|{MALE_TITLES}|Doctor|Doktor|Dra|Dr|Professor|Profesora|Profesor|Professeur|Prof|Доктор|Профессор|Δρ"
+#: The titles before a name, as in "Frau Dr. Weber".
+LEAD = rf"(?:(?:{TITLES})\.? )+"
+#: Without a final 's, so that a name is the same in every case.
+NAME = r"\p{Lu}(?=[\p{L}'’-])\p{L}*+(?:['’-](?![sS](?!\p{L}))\p{L}++){0,4}"
+SECRET_LABELS = "key|token|secret|password|passwd|pwd|passphrase|credentials?"
+ALONE = rf"(?<!\p{{L}}){NAME}"
 #: What is replaced, the longest kinds first.  Each match starts where no longer one could have begun.
 PATTERN = "|".join(
     (
@@ -23,15 +30,20 @@ PATTERN = "|".join(
         r"(?<![\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\p{N}]|\.[0-9])",
         r"(?<![\p{L}\p{N}])[0-9](?:[ -]?[0-9]){12,18}(?![\p{L}\p{N}])",
         r"(?<![\p{L}\p{N}+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}(?![\p{L}\p{N}])",
-        rf"(?<![\p{{L}}])(?:{FEMALE_TITLES}|{MALE_TITLES})\.? {NAME}(?: {NAME})?",
+        r"(?<![\p{L}\p{N}+.,])(?:\+|00)[1-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![\p{L}\p{N}])",
+        # A labelled value with a digit in it; the short look back comes first, as it fails soonest.
+        rf"(?<=[:=]\s{{0,3}}[\"']?)(?<=(?i:{SECRET_LABELS})[\"']?\s{{0,3}}[:=]\s{{0,3}}[\"']?)"
+        r"(?=[A-Za-z_+/=.~-]*+[0-9])[A-Za-z0-9_+/=.~-]{7,}(?<=[A-Za-z0-9_+/=~-])",
+        rf"(?<![\p{{L}}]){LEAD}{NAME}(?: {NAME})?",
     )
 )
 #: What every match but an e-mail address must hold, quick to look for: most texts need no closer search.
-TITLE_LETTERS = "".join(sorted({t[0] for t in f"{FEMALE_TITLES}|{MALE_TITLES}".split("|")}))
+TITLE_LETTERS = "".join(sorted({t[0] for t in TITLES.split("|")}))
 HINTS = (
     r"[0-9][0-9 .()-]{6}",
     r"[0-9a-fA-F]{32}",
-    rf"(?=[{TITLE_LETTERS}])(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}",
+    r"[:=]\s{0,3}[\"']?[A-Za-z0-9_+/=.~-]{7}",
+    rf"(?=[{TITLE_LETTERS}])(?:{TITLES})\.? \p{{Lu}}",
 )
 #: Sixteen syllables for each script that names are made in.
 SYLLABLES = {
@@ -51,15 +63,15 @@ def holds_personal_data(text: Column) -> Column:
 
 def _parts(match: Column) -> Column:
     """What of a match is replaced as a unit, each led by its kind: a name's words one by one, else all of it."""
-    words = F.split(match, " ")
-    gender = F.when(match.rlike(rf"^(?:{FEMALE_TITLES})\b"), F.lit("f:")).otherwise(F.lit("m:"))
-    names = F.slice(words, 2, 2)
+    names = F.split(F.regexp_replace(match, f"^{LEAD}", ""), " ")
+    # Titles like Dr. leave the gender to the name's ending.
+    female = match.rlike(rf"^(?:{FEMALE_TITLES})\b") | ~match.rlike(rf"^(?:{MALE_TITLES})\b") & names[0].rlike("[aаαη]$")
+    gender = F.when(female, F.lit("f:")).otherwise(F.lit("m:"))
     given = F.when(F.size(names) > 1, F.array(F.concat(gender, names[0]), F.concat(F.lit("s:"), names[1])))
     whole = F.when(match.contains("@"), F.lit("e:")).when(match.rlike(r"^[0-9a-fA-F]{32,}$"), F.lit("t:")).when(
         match.rlike(r"^(?:[0-9]{1,3}\.){3}[0-9]{1,3}$"), F.lit("i:")
     ).otherwise(F.lit("n:"))
-    is_name = match.rlike(rf"^(?:{FEMALE_TITLES}|{MALE_TITLES})\b") & ~match.contains("@")
-    return F.when(is_name, F.coalesce(given, F.array(F.concat(F.lit("s:"), names[0])))).otherwise(F.array(F.concat(whole, match)))
+    return F.when(match.rlike(f"^{LEAD}"), F.coalesce(given, F.array(F.concat(F.lit("s:"), names[0])))).otherwise(F.array(F.concat(whole, match)))
 
 
 def _draw(part: Column, attempt: Column, key: str) -> Column:
@@ -151,9 +163,26 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     def replaced(match: Column) -> Column:
         new = F.array_join(F.transform(_parts(match), lambda p: F.element_at("_table", p)), " ")
-        return F.when(F.substring(_parts(match)[0], 1, 1).isin("f", "m", "s"), F.concat(F.split(match, " ")[0], F.lit(" "), new)).otherwise(new)
-
-    between = F.split("text", PATTERN, -1)
+        return F.concat(F.regexp_extract(match, f"^{LEAD}", 0), new)
+
+    # Names that stand alone get the surrogate they have behind a title, unless the text also has them as common words.
+    known = F.filter("_parts", lambda p: F.substring(p, 1, 1).isin("f", "m", "s"))
+    spaced = F.concat(F.lit(" "), F.col("text"), F.lit(" "))
+    values = F.transform(known, lambda p: F.substring(p, 3, 1 << 30))
+    names = F.filter(values, lambda n: ~F.contains(spaced, F.concat(F.lit(" "), F.lower(n), F.lit(" "))))
+    looked_up = looked_up.withColumn("_names", names)
+
+    def alone(word: Column) -> Column:
+        found = [F.try_element_at("_table", F.concat(F.lit(kind), word)) for kind in ("s:", "f:", "m:")]
+        return F.when(F.array_contains("_names", word), F.coalesce(*found, word)).otherwise(word)
+
+    def mentions_replaced(part: Column) -> Column:
+        words = F.transform(F.regexp_extract_all(part, F.lit(ALONE), F.lit(0)), alone)
+        rest = F.split(part, ALONE, -1)
+        whole = F.array_join(F.zip_with(rest, F.concat(words, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+        return F.when(F.exists("_names", lambda n: F.contains(part, n)), whole).otherwise(part)
+
+    between = F.transform(F.split("text", PATTERN, -1), mentions_replaced)
     surrogates = F.concat(F.transform("_matches", replaced), F.array(F.lit("")))
     text = F.array_join(F.zip_with(between, surrogates, lambda a, b: F.concat(a, b)), "")
     return clean.unionByName(looked_up.select(*[text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns]))
