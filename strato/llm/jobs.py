@@ -15,6 +15,7 @@ from strato.llm import (
     embedding_duplicates,
     labelled,
     main_text,
+    piece_offsets,
     prefix_bpe,
     quality_ranking,
     repeated_passages,
@@ -120,3 +121,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train_toxicity(docs, _small(spark, folder, "labels").filter(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def piece_encoding_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its number of SentencePiece tokens, digests of the ids and of the text decoded from them, and the bytes their spans cover."""
+    digests = piece_offsets.roundtrip_digests(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
+    return _table(spark, folder, "documents").select("doc_id", digests.alias("r")).select("doc_id", "r.*")
