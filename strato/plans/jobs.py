@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from strato.functions.codecs import decode_clean, encode_clean
 from strato.functions.columns import utc_day
 from strato.functions.fields import CLEAN_COLUMNS, ENVELOPE_FIELDS, ENVELOPE_SCHEMA, FLAT_ENVELOPE_COLUMNS
-from strato.operators import approx, feed_quality, history, models, places, summaries, sweeps, timeseries
+from strato.operators import approx, feed_quality, history, models, neighbours, places, summaries, sweeps, timeseries
 from strato.operators.normalize import normalize_feed as _normalize
 from strato.operators.normalize import normalize_with_metadata
 from strato.operators.provider import check_responses, envelope_messages, parse_responses, reshape_columns
@@ -390,6 +390,18 @@ def place_region_clusters(spark: SparkSession, sf_dir: str, k: int = 8) -> DataF
     return models.place_region_clusters(tables.places(spark, sf_dir), k)
 
 
+def nearest_conditions_per_place(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return neighbours.nearest_conditions_per_place(tables.places(spark, sf_dir), clean_feed_with_metadata(spark, sf_dir))
+
+
+def neighbour_temperature_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return neighbours.neighbour_temperature_check(history.dedupe_observations(clean_feed(spark, sf_dir)))
+
+
+def daily_temperature_map(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return neighbours.daily_temperature_map(history.dedupe_observations(clean_feed(spark, sf_dir)))
+
+
 # ---------------------------------------------------------------- models
 
 
