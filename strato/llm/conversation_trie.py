@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strato.llm.numbering import in_order
+from strato.operators.numbering import in_order
 from strato.plans.workspace import shared_folder
 
 #: Turns of one conversation that are handled together; longer ones are cut.
@@ -116,32 +116,53 @@ def _share_totals(rows: pa.Table, stretch: int) -> pa.Table:
     return pa.table({"depth": depth[first], "k1": k1[first], "k2": k2[first], "n_leaves": totals[:, 0], "saved_tokens": totals[:, 1]})
 
 
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, list]]:
+    """Each node of a sorted batch with the values of its last column."""
+    keys, values = np.stack([batch.column(k).to_numpy() for k in KEY], 1), batch.column(batch.num_columns - 1).to_pylist()
+    begins = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(1))).tolist() if len(keys) else []
+    for begin, end in zip(begins, [*begins[1:], len(keys)], strict=True):
+        yield tuple(keys[begin].tolist()), values[begin:end]
+
+
+def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    columns = list(zip(*rows, strict=True)) or [()] * len(names)
+    kinds = [pa.int64()] * (len(names) - 1) + [pa.string()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+
+
+def _join_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ids of each node that follow each other in a batch, joined by commas, behind the first of them."""
+    for batch in batches:
+        yield _batch([(*key, ids[0], ",".join(map(str, ids))) for key, ids in _runs(batch)], [*KEY, "first", "ids"])
+
+
 def _digest_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The SHA-256 of each node's ids, joined by commas, from rows sorted by node and id, of which none is kept."""
+    """The SHA-256 of each node's joined ids, from rows sorted by node and first id, of which none is kept."""
     now, state = None, None
     for batch in batches:
-        keys = np.stack([batch.column(i).to_numpy() for i in range(3)], 1)
-        ids = list(map(str, batch.column(3).to_pylist()))
-        begins = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(1))).tolist() if len(keys) else []
         done = []
-        for begin, end in zip(begins, [*begins[1:], len(keys)], strict=True):
-            key = tuple(keys[begin].tolist())
-            text = ",".join(ids[begin:end]).encode()
+        for key, texts in _runs(batch):
+            text = ",".join(texts).encode()
             if key == now:
                 state.update(b"," + text)
                 continue
             if now is not None:
                 done.append((*now, state.hexdigest()))
             now, state = key, sha256(text)
-        yield _ended(done)
+        yield _batch(done, [*KEY, "ends_sha256"])
     if now is not None:
-        yield _ended([(*now, state.hexdigest())])
+        yield _batch([(*now, state.hexdigest())], [*KEY, "ends_sha256"])
 
 
-def _ended(rows: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*rows, strict=True)) or [()] * 4
-    kinds = [pa.int64()] * 3 + [pa.string()]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [*KEY, "ends_sha256"])
+def _ends(prefixes: DataFrame) -> DataFrame:
+    """Per node, the digest of the conversations that end there.
+
+    Ranges split the ids of a crowded node, so only their joined text, in order, has to pass through one task.
+    """
+    key = "depth long, k1 long, k2 long"
+    ended = prefixes.filter("length = depth").select(*KEY, "conv")
+    joined = ended.repartitionByRange(*KEY, "conv").sortWithinPartitions(*KEY, "conv").mapInArrow(_join_ends, f"{key}, first long, ids string")
+    return joined.repartition(*KEY).sortWithinPartitions(*KEY, "first").mapInArrow(_digest_ends, f"{key}, ends_sha256 string")
 
 
 def _joined_hashes(turns: DataFrame) -> DataFrame:
@@ -223,12 +244,11 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         F.max("up1").alias("up1"),
         F.max("up2").alias("up2"),
     ).checkpoint()
-    ended = prefixes.filter("length = depth").select(*KEY, "conv").repartition(*KEY).sortWithinPartitions(*KEY, "conv")
     parts = {
         "own": nodes.select(*KEY, "conv", "n_convs", "up1", "up2"),
         "children": nodes.filter("depth > 0").select((F.col("depth") - 1).alias("depth"), F.col("up1").alias("k1"), F.col("up2").alias("k2"), F.lit(1).cast("long").alias("n_children")),
         "totals": _rolled_up(prefixes, nodes),
-        "ends": ended.mapInArrow(_digest_ends, "depth long, k1 long, k2 long, ends_sha256 string"),
+        "ends": _ends(prefixes),
     }
     joined = parts["own"]
     for name in ("children", "totals", "ends"):

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from strato.llm.numbering import in_order
+from strato.operators.numbering import in_order
 from strato.plans.workspace import shared_folder
 
 ARITY = 8

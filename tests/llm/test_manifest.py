@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strato.llm import manifest
-from strato.llm.numbering import in_order
+from strato.operators.numbering import in_order
 
 COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
 
