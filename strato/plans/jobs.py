@@ -19,7 +19,20 @@ from pyspark.sql import functions as F
 from strato.functions.codecs import decode_clean, encode_clean
 from strato.functions.columns import utc_day
 from strato.functions.fields import CLEAN_COLUMNS, ENVELOPE_FIELDS, ENVELOPE_SCHEMA, FLAT_ENVELOPE_COLUMNS
-from strato.operators import approx, feed_quality, history, models, neighbours, places, summaries, sweeps, timeseries
+from strato.operators import (
+    approx,
+    day_sketches,
+    feed_quality,
+    history,
+    models,
+    neighbours,
+    places,
+    recovery,
+    stations,
+    summaries,
+    sweeps,
+    timeseries,
+)
 from strato.operators.normalize import normalize_feed as _normalize
 from strato.operators.normalize import normalize_with_metadata
 from strato.operators.provider import check_responses, envelope_messages, parse_responses, reshape_columns
@@ -96,6 +109,24 @@ def normalize_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*CLEAN_COLUMNS)
 
 
+def recover_dropped_messages(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Mend dropped messages and append them to a table of clean rows with message coordinates; return them.
+
+    Messages that the table already has are not appended again, so a rerun leaves it as it is.  Those that stay dropped
+    go to a quarantine folder with their reason and bytes.
+    """
+    run = run_folder(spark, "recover_dropped_messages")
+    write_table(recovery.recover_dropped_messages(tables.raw_feed(spark, sf_dir)), f"{run}/mended", ["recovered"])
+    mended = spark.read.parquet(f"{run}/mended")
+    write_table(mended.filter("not recovered").select("msg_partition", "msg_offset", "msg_time", "reason", "value"), f"{run}/quarantine")
+    rows = mended.filter("recovered").select("msg_partition", "msg_offset", *CLEAN_COLUMNS)
+    table = table or f"{run}/clean"
+    stored = try_read(spark, table)
+    new = rows if stored is None else rows.join(stored.select("msg_partition", "msg_offset").distinct(), ["msg_partition", "msg_offset"], "left_anti")
+    write_table(new, table, mode="append")
+    return rows
+
+
 def normalize_drop_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every dropped message with its bytes and first cause to a quarantine folder."""
     out = f"{run_folder(spark, 'normalize_drop_report')}/quarantine"
@@ -402,6 +433,30 @@ def daily_temperature_map(spark: SparkSession, sf_dir: str) -> DataFrame:
     return neighbours.daily_temperature_map(history.dedupe_observations(clean_feed(spark, sf_dir)))
 
 
+# ---------------------------------------------------------------- stations and days
+
+
+def station_change_points(spark: SparkSession, sf_dir: str, penalty: float = 500) -> DataFrame:
+    ship_package(spark)
+    return stations.station_change_points(tables.station_record(spark, sf_dir), penalty)
+
+
+def similar_station_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return stations.similar_station_days(tables.station_record(spark, sf_dir))
+
+
+def stored_day_sketches(spark: SparkSession, sf_dir: str, table: str | None = None) -> DataFrame:
+    """Add the feed to a table of one summary per day, then answer every range of days from that table."""
+    table = table or f"{run_folder(spark, 'stored_day_sketches')}/days"
+    day_sketches.add_to_days(spark, table, clean_feed(spark, sf_dir))
+    return day_sketches.summarize_ranges(spark.read.parquet(table))
+
+
+def temperature_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    record = history.compact_history(tables.observation_history(spark, sf_dir))
+    return summaries.temperature_anomalies(clean_feed(spark, sf_dir), record)
+
+
 # ---------------------------------------------------------------- models
 
 
@@ -522,6 +577,13 @@ def unfetched_places(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sweeps.unfetched_places(tables.places(spark, sf_dir), checked_responses(spark, sf_dir))
 
 
+def next_sweep_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the order in which the next sweep asks its places, and return it."""
+    out = f"{run_folder(spark, 'next_sweep_plan')}/plan"
+    write_table(sweeps.next_sweep_plan(tables.places(spark, sf_dir), checked_responses(spark, sf_dir)), out)
+    return spark.read.parquet(out)
+
+
 def provider_field_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per provider field, over accepted responses: present and mistyped counts."""
     from strato.operators.provider import provider_field_coverage as coverage

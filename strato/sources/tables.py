@@ -56,3 +56,8 @@ def places(spark: SparkSession, folder: str) -> DataFrame:
 def provider_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Recorded fetches: one provider answer per row."""
     return read_table(spark, folder, "provider_responses")
+
+
+def station_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly observations of single stations."""
+    return read_table(spark, folder, "station_record")
