@@ -4,8 +4,8 @@ Recurring phrases are confirmed in three steps over blocks of documents.  First
 block names the anchors of its phrases (of every phrase the least hash of a few words), and
 anchors found in one document only rule their phrases out.  Then the
 remaining phrases are compared by hash, which gives the first document of each.
-Last, every block compiles the phrases that recur in it into Aho-Corasick
-automata of bounded size and streams its documents through them, which finds
+Last, every block joins neighbouring phrases that an earlier document has into passages, compiles these
+into Aho-Corasick automata of bounded size and streams its documents through them, which finds
 each occurrence by its words.
 """
 
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 PHRASE = 13
 ANCHOR = 6
 BLOCK_BYTES = 2 << 20
-#: Phrases in one automaton; a block with more of them gets several.
-SHARD_PHRASES = 50_000
+#: Words of passages in one automaton, and in one passage; a block with more of them gets several.
+SHARD_WORDS = 500_000
 MIX, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -138,41 +138,55 @@ def _phrases(rows: pa.Table, recurring: pa.Table, phrase: int, buckets: int) ->
     return _deal(rows["block"][0].as_py(), buckets, hashes, first)
 
 
-def _automata(own: Block, elsewhere: pa.Table, letters: np.ndarray) -> Iterator[tuple[ahocorasick.Automaton, list[int]]]:
-    """The phrases that recur in a block, compiled in shards; a word is one letter and the value the first doc_id.
+def _passages(own: Block, elsewhere: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end and value of each passage: phrases in a row that an earlier document has.
 
-    With each shard come the documents to stream through it: those with the hash of one of its phrases.
+    The value is the largest of their first doc_ids, so every document after it has all phrases from before.
     """
-    hashes, first, last = _first_and_last(own.hashes, own.doc_ids)
+    hashes, first, _ = _first_and_last(own.hashes, own.doc_ids)
     earlier = _unpack(elsewhere, "hashes", np.uint64)
     if len(earlier):
         order = np.argsort(earlier)
         earlier, theirs = earlier[order], _unpack(elsewhere, "first", np.int64)[order]
         at = np.minimum(np.searchsorted(earlier, hashes), len(earlier) - 1)
         first = np.where(earlier[at] == hashes, np.minimum(theirs[at], first), first)
-    recurring = first < last
-    hashes, first = hashes[recurring], first[recurring]
-    if not len(hashes):
-        return
-    group = np.minimum(np.searchsorted(hashes, own.hashes), len(hashes) - 1)
-    known = hashes[group] == own.hashes
-    group, at = group[known], own.at[known]
-    docs = np.searchsorted(own.starts, at, "right") - 1
-    # Phrases keep the order of the text, so that those of one document share a shard.
-    _, place = np.unique(group, return_index=True)
-    order = np.argsort(at[place])
-    shard = np.empty(len(order), np.int64)
-    shard[order] = np.arange(len(order)) // SHARD_PHRASES
-    for n in range(int(shard.max()) + 1):
-        automaton, members = ahocorasick.Automaton(), np.flatnonzero(shard == n)
-        for p, f in zip(at[place[members]].tolist(), first[members].tolist(), strict=True):
-            automaton.add_word(_spell(letters[p : p + own.phrase]), f)
+    first = first[np.searchsorted(hashes, own.hashes)]
+    repeats = first < own.doc_ids
+    at, first = own.at[repeats], first[repeats]
+    if not len(at):
+        return at, at, first
+    doc = np.searchsorted(own.starts, at, "right")
+    begins = np.append(True, (np.diff(at) != 1) | (np.diff(doc) != 0))
+    # Long passages are cut between two phrases, which leaves each phrase whole.
+    run = np.flatnonzero(begins)
+    begins |= (np.arange(len(at)) - run[np.cumsum(begins) - 1]) % SHARD_WORDS == 0
+    begin = np.flatnonzero(begins)
+    return at[begin], at[np.append(begin[1:], len(at)) - 1] + own.phrase, np.maximum.reduceat(first, begin)
+
+
+def _shards(own: Block, elsewhere: pa.Table) -> Iterator[tuple[ahocorasick.Automaton, np.ndarray, np.ndarray]]:
+    """The passages of a block, compiled in shards, with the letter of every word and the documents to stream.
+
+    Each document has all its passages in the shards that it is streamed through.
+    """
+    begin, end, value = _passages(own, elsewhere)
+    docs = np.searchsorted(own.starts, begin, "right") - 1
+    shard = np.cumsum(end - begin) // SHARD_WORDS
+    for n in np.unique(shard):
+        members = np.flatnonzero(shard == n)
+        used = np.unique(np.concatenate([own.numbers[begin[m] : end[m]] for m in members]))
+        # Words of no passage share a letter; code points from 55296 to 57343 are no letters.
+        letters = np.ones(len(own.vocabulary), "<u4")
+        letters[used] = np.where(np.arange(len(used)) < 0xD7FE, 2, 0x802) + np.arange(len(used))
+        automaton = ahocorasick.Automaton()
+        for a, b, v in zip(begin[members].tolist(), end[members].tolist(), value[members].tolist(), strict=True):
+            automaton.add_word(_spell(letters[own.numbers[a:b]]), (b - a, v))
         automaton.make_automaton()
-        yield automaton, np.unique(docs[shard[group] == n]).tolist()
+        yield automaton, letters, np.unique(docs[members])
 
 
 def _spell(letters: np.ndarray) -> str:
-    return letters.astype("<u4").tobytes().decode("utf-32-le")
+    return letters.tobytes().decode("utf-32-le")
 
 
 def _remove(rows: pa.Table, elsewhere: pa.Table, phrase: int) -> pa.Table:
@@ -180,15 +194,16 @@ def _remove(rows: pa.Table, elsewhere: pa.Table, phrase: int) -> pa.Table:
     own = Block(rows, phrase) if len(rows) else None
     if own is None:
         return pa.table({k: pa.array([], t) for k, t in (("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string()))})
-    # Code points from 55296 to 57343 are no letters.
-    letters = np.where(own.numbers < 0xD7FF, own.numbers + 1, own.numbers + 0x801)
-    covered = np.zeros(len(letters) + 1, np.int64)
-    spelled = [_spell(letters[a:b]) for a, b in zip(own.starts, own.starts[1:])]
-    for automaton, docs in _automata(own, elsewhere, letters):
-        for doc_id, start, text in ((own.ids[d], int(own.starts[d]), spelled[d]) for d in docs):
-            ends = np.array([end for end, first in automaton.iter(text) if first < doc_id], np.int64) + start
-            np.add.at(covered, ends - phrase + 1, 1)
-            np.subtract.at(covered, ends + 1, 1)
+    covered = np.zeros(len(own.numbers) + 1, np.int64)
+    for automaton, letters, docs in _shards(own, elsewhere):
+        for d in docs.tolist():
+            start, doc_id = int(own.starts[d]), own.ids[d]
+            text = _spell(letters[own.numbers[start : own.starts[d + 1]]])
+            found = [(end, size) for end, (size, first) in automaton.iter(text) if first < doc_id]
+            if found:
+                ends, sizes = np.array(found).T
+                np.add.at(covered, ends + start + 1 - sizes, 1)
+                np.subtract.at(covered, ends + start + 1, 1)
     gone = np.cumsum(covered)[:-1] > 0
     kept, removed = [], []
     for words, start in zip(own.words, own.starts.tolist()):
