@@ -8,7 +8,7 @@ as Parquet; otherwise the first rows are printed.
 Two commands run the product between live endpoints:
 
 ``python -m strato normalize SOURCE SINK --checkpoint PATH [--kafka SERVERS] [--once]``
-    the continuous normalizer between two folders, or two topics with ``--kafka``;
+    the continuous normalizer between two folders, or two topics with ``--kafka``, from the first start on;
 ``python -m strato sweep PLACES URL OUTPUT [--rate CALLS] [--kafka SERVERS --topic TOPIC]``
     one paced sweep over a Parquet table of places, stored under OUTPUT and published.
 """
@@ -44,7 +44,11 @@ def _session(name: str) -> SparkSession:
 
 
 def normalize(argv: list[str]) -> None:
-    """Run the normalizer between two endpoints until it is stopped, or with ``--once`` until the backlog is done."""
+    """Run the normalizer between two endpoints until it is stopped.
+
+    The first start takes only messages that arrive after it, later ones go on at the checkpoint.  With ``--once`` it
+    works off what a folder holds, or what a topic got since the last run, and ends.
+    """
     parser = argparse.ArgumentParser(prog="python -m strato normalize", description=normalize.__doc__)
     parser.add_argument("source")
     parser.add_argument("sink")
@@ -53,8 +57,8 @@ def normalize(argv: list[str]) -> None:
     parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
     source, sink = (kafka_topic(args.kafka, x) if args.kafka else folder(x) for x in (args.source, args.sink))
-    query = stream_jobs.normalize_stream_between(_session("normalize"), source, sink, args.checkpoint, bounded=args.once)
-    await_all(query)
+    start = stream_jobs.normalize_stream_between if args.once else stream_jobs.start_normalizer_service
+    await_all(start(_session("normalize"), source, sink, args.checkpoint))
 
 
 def sweep(argv: list[str]) -> None:

@@ -116,7 +116,7 @@ def recover_dropped_messages(spark: SparkSession, sf_dir: str, table: str | None
     go to a quarantine folder with their reason and bytes.
     """
     run = run_folder(spark, "recover_dropped_messages")
-    write_table(recovery.recover_dropped_messages(tables.raw_feed(spark, sf_dir)), f"{run}/mended", ["recovered"])
+    write_table(recovery.recover_dropped_messages(tables.raw_feed(spark, sf_dir)), f"{run}/mended")
     mended = spark.read.parquet(f"{run}/mended")
     write_table(mended.filter("not recovered").select("msg_partition", "msg_offset", "msg_time", "reason", "value"), f"{run}/quarantine")
     rows = mended.filter("recovered").select("msg_partition", "msg_offset", *CLEAN_COLUMNS)

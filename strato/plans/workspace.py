@@ -31,6 +31,11 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that ``path`` lies in."""
+    return spark._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the shared folder."""
     return f"{shared_folder(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
