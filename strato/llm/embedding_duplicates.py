@@ -151,25 +151,10 @@ def _tiles(vectors: DataFrame, axes: np.ndarray, threshold: float) -> tuple[Data
     return tiles, pairs.select(F.xxhash64("a", "b").alias("pair"), F.explode(F.array_distinct(F.array("a", "b"))).alias("t"))
 
 
-def embedding_duplicates(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every row of ``embeddings`` (vec_id, embedding).
-
-    Two vectors are linked when their cosine in double precision is at least ``threshold``;
-    ``n_links`` counts the other rows linked directly, ``component_id`` is the
-    smallest vec_id reached by links.  Vectors that are null, zero, hold a null or a
-    non-finite component, or are not as long as most of the table's link with nothing.
-    Exact copies are compared once and counted in full.
-    """
-    shared_folder(embeddings.sparkSession)
-    rows = embeddings.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"))
-    good = rows.filter(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
-    width = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = lambda df: df.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if width is None:
-        return alone(rows).withColumn("kept", F.lit(True))
-    good = good.filter(F.size("embedding") == width["n"])
+def _linked(good: DataFrame, width: int, threshold: float) -> DataFrame:
+    """``vec_id``, ``n_links`` and ``component_id`` of usable vectors that all have ``width`` components."""
     vectors = good.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
-    axes = principal_axes(vectors, width["n"])
+    axes = principal_axes(vectors, width)
     tiles, pairs = _tiles(vectors, axes, threshold)
     sides = pairs.join(tiles.withColumn("t", F.struct("cell", "tile")), "t").select("pair", "ids", "copies", "x")
     found = (
@@ -184,6 +169,23 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = THRESHOLD) ->
         .join(groups.withColumnRenamed("node", "id"), "id", "left")
         .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     )
-    linked = good.join(named, "embedding").select("vec_id", "n_links", "component_id")
-    fits = usable(F.col("embedding")) & F.col("vec_id").isNotNull() & (F.size("embedding") == width["n"])
-    return linked.unionByName(alone(rows.filter(~fits))).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+    return good.join(named, "embedding").select("vec_id", "n_links", "component_id")
+
+
+def embedding_duplicates(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every row of ``embeddings`` (vec_id, embedding).
+
+    Two vectors are linked when their cosine in double precision is at least ``threshold``;
+    ``n_links`` counts the other rows linked directly, ``component_id`` is the
+    smallest vec_id reached by links.  Vectors that are null, zero, or hold a null or a
+    non-finite component link with nothing.  Vectors of different lengths have no cosine: each length
+    is compared by itself.  Exact copies are compared once and counted in full.
+    """
+    shared_folder(embeddings.sparkSession)
+    rows = embeddings.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"))
+    fits = usable(F.col("embedding")) & F.col("vec_id").isNotNull()
+    good = rows.filter(fits)
+    found = rows.filter(~fits).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    for width in sorted(r.n for r in good.select(F.size("embedding").alias("n")).distinct().collect()):
+        found = found.unionByName(_linked(good.filter(F.size("embedding") == width), width, threshold))
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

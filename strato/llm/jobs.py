@@ -6,6 +6,7 @@ the key of surrogates from STRATO_SURROGATE_KEY.
 """
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 
 def surrogate_key() -> str:
-    """The secret of the surrogates; without one, values are replaced under a fixed, public key."""
-    return os.environ.get("STRATO_SURROGATE_KEY", "strato")
+    """The secret of the surrogates; without one, a new key that nobody knows, so that no run repeats another's."""
+    return os.environ.get("STRATO_SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:

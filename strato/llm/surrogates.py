@@ -1,11 +1,11 @@
 """Replacing personal data by surrogates of the same kind.
 
-E-mail addresses, phone and card numbers, IP addresses, secret tokens and names
+E-mail addresses, phone, card and social security numbers, IP addresses, secret tokens and names
 behind a title are found by pattern, and such a name also where the same text has it alone.
-Names that a text never gives a title, and local phone numbers in groups other than 3-3-4 digits, are not recognised.  Each distinct value gets a replacement drawn from a
-keyed hash: digits stay digits, letters keep their case, names keep script and gender.
+Names that a text never gives a title, street addresses, other identity numbers and local phone numbers in groups other
+than 3-3-4 digits are not recognised.  Each distinct value gets a replacement drawn from a keyed hash: digits stay digits, letters keep their case, names keep script and gender.
 The same value has the same surrogate in every document; two values never share
-one, and no surrogate is a value that really occurs.
+one, given names and surnames included, and no surrogate is a value that really occurs.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ FEMALE_TITLES = "Mrs|Ms|Miss|Madam|Frau|Señora|Sra|Madame|Mme|Mademoiselle|Sign
 MALE_TITLES = "Mr|Sir|Herr|Señor|Sr|Monsieur|Signor|Господин|Κύριος"
 TITLES = f"{FEMALE_TITLES}|{MALE_TITLES}|Doctor|Doktor|Dra|Dr|Professor|Profesora|Profesor|Professeur|Prof|Доктор|Профессор|Δρ"
 #: The titles before a name, as in "Frau Dr. Weber".
-LEAD = rf"(?:(?:{TITLES})\.? )+"
+LEAD = rf"(?:(?:{TITLES})\.? )++"
 #: Without a final 's, so that a name is the same in every case.
 NAME = r"\p{Lu}(?=[\p{L}'’-])\p{L}*+(?:['’-](?![sS](?!\p{L}))\p{L}++){0,4}"
 SECRET_LABELS = "key|token|secret|password|passwd|pwd|passphrase|credentials?"
@@ -26,9 +26,10 @@ ALONE = rf"(?<!\p{{L}}){NAME}"
 PATTERN = "|".join(
     (
         r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])",
-        r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+        r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
         r"(?<![\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\p{N}]|\.[0-9])",
         r"(?<![\p{L}\p{N}])[0-9](?:[ -]?[0-9]){12,18}(?![\p{L}\p{N}])",
+        r"(?<![\p{L}\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{N}-])",
         r"(?<![\p{L}\p{N}+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}(?![\p{L}\p{N}])",
         r"(?<![\p{L}\p{N}+.,])(?:\+|00)[1-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![\p{L}\p{N}])",
         # A labelled value with a digit in it; the short look back comes first, as it fails soonest.
@@ -64,9 +65,8 @@ def holds_personal_data(text: Column) -> Column:
 def _parts(match: Column) -> Column:
     """What of a match is replaced as a unit, each led by its kind: a name's words one by one, else all of it."""
     names = F.split(F.regexp_replace(match, f"^{LEAD}", ""), " ")
-    # Titles like Dr. leave the gender to the name's ending.
-    female = match.rlike(rf"^(?:{FEMALE_TITLES})\b") | ~match.rlike(rf"^(?:{MALE_TITLES})\b") & names[0].rlike("[aаαη]$")
-    gender = F.when(female, F.lit("f:")).otherwise(F.lit("m:"))
+    # Titles like Dr. leave the gender open.
+    gender = F.when(match.rlike(rf"^(?:{FEMALE_TITLES})\b"), F.lit("f:")).when(match.rlike(rf"^(?:{MALE_TITLES})\b"), F.lit("m:")).otherwise(F.lit("g:"))
     given = F.when(F.size(names) > 1, F.array(F.concat(gender, names[0]), F.concat(F.lit("s:"), names[1])))
     whole = F.when(match.contains("@"), F.lit("e:")).when(match.rlike(r"^[0-9a-fA-F]{32,}$"), F.lit("t:")).when(
         match.rlike(r"^(?:[0-9]{1,3}\.){3}[0-9]{1,3}$"), F.lit("i:")
@@ -74,6 +74,15 @@ def _parts(match: Column) -> Column:
     return F.when(match.rlike(f"^{LEAD}"), F.coalesce(given, F.array(F.concat(F.lit("s:"), names[0])))).otherwise(F.array(F.concat(whole, match)))
 
 
+def _with_gender(part: Column, others: Column) -> Column:
+    """A given name of open gender takes the one that another title in the text gives it, else that of its ending."""
+    name = F.substring(part, 3, 1 << 30)
+    male, female = F.concat(F.lit("m:"), name), F.concat(F.lit("f:"), name)
+    ending = F.when(name.rlike("[aаαη]$"), female).otherwise(male)
+    open_one = F.when(F.array_contains(others, male), male).when(F.array_contains(others, female), female).otherwise(ending)
+    return F.when(F.substring(part, 1, 2) == "g:", open_one).otherwise(part)
+
+
 def _draw(part: Column, attempt: Column, key: str) -> Column:
     """The surrogate of a part at some attempt."""
     kind, value = F.substring(part, 1, 1), F.expr("substring(part, 3)")
@@ -98,13 +107,15 @@ def _draw(part: Column, attempt: Column, key: str) -> Column:
     formed = F.array_join(
         F.transform(chars, lambda c, i: F.when((i < F.length(head)) | (i >= last), c).otherwise(same_form(c, i))), ""
     )
-    # Short addresses have few surrogates of their own form; later attempts are longer.
-    longer = F.when((kind == "e") & (attempt >= 4), F.array_join(F.transform(F.sequence(F.lit(4), attempt), lambda i: letter(i + 30, 97)), ""))
-    formed = F.concat(F.coalesce(longer, F.lit("")), formed)
+    # Short values have few surrogates of their own form; later attempts are longer, so there is always a free one.
+    more = F.when(attempt >= 4, F.sequence(F.lit(4), attempt)).otherwise(F.array().cast("array<int>"))
+    letters = F.array_join(F.transform(more, lambda i: letter(i + 30, 97)), "")
+    digits = F.array_join(F.transform(more, lambda i: number(i + 30, 10).cast("string")), "")
+    formed = F.when(kind == "e", F.concat(letters, formed)).otherwise(F.concat(formed, digits))
     token = F.array_join(
         F.transform(chars, lambda c, i: F.when(c.rlike("[A-F]"), F.hex(number(i, 16))).otherwise(F.lower(F.hex(number(i, 16))))), ""
     )
-    address = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (number(i, 254) + 1).cast("string")), ".")
+    address = F.array_join(F.transform(F.concat(F.sequence(F.lit(0), F.lit(3)), more), lambda i: (number(i, 254) + 1).cast("string")), ".")
     script = lambda name: F.array(*[F.lit(s) for s in SYLLABLES[name]])
     syllables = F.when(value.rlike(r"\p{IsCyrillic}"), script("cyrillic")).when(value.rlike(r"\p{IsGreek}"), script("greek")).otherwise(script("latin"))
     # Later attempts are longer, so there is always a free name.
@@ -122,18 +133,19 @@ def _draw(part: Column, attempt: Column, key: str) -> Column:
 
 
 def assign_surrogates(parts: DataFrame, key: str) -> DataFrame:
-    """A ``surrogate`` for each distinct ``part``: distinct within its kind and none of the real values.
+    """A ``surrogate`` for each distinct ``part``: distinct among names or within its kind, and none of the real values.
 
     Where two parts draw the same surrogate the smaller keeps it and the other draws again,
     until no conflict is left.
     """
     shared_folder(parts.sparkSession)
-    kind = F.substring("part", 1, 1)
+    # Given names and surnames are one kind here.
+    kind = F.translate(F.substring("part", 1, 1), "fms", "ppp")
     real = parts.select("part").distinct().checkpoint()
     pending, done, attempt = real, None, 0
     while not pending.isEmpty():
         drawn = pending.withColumn("surrogate", _draw(F.col("part"), F.lit(attempt), key)).withColumn("drawn", F.concat(kind, F.lit(":"), "surrogate"))
-        free = drawn.join(real.select(F.col("part").alias("drawn")), "drawn", "left_anti")
+        free = drawn.join(real.select(F.concat(kind, F.substring("part", 2, 1 << 30)).alias("drawn")), "drawn", "left_anti")
         if done is not None:
             free = free.join(done.select("drawn"), "drawn", "left_anti")
         won = free.groupBy("drawn").agg(F.min(F.struct("part", "surrogate")).alias("w")).select("w.part", "w.surrogate", "drawn")
@@ -153,7 +165,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     clean = docs.filter(~holds_personal_data(F.col("text")))
     matches = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
     found = docs.filter(holds_personal_data(F.col("text"))).select(row, "text", matches.alias("_matches"))
-    found = found.withColumn("_parts", F.array_sort(F.array_distinct(F.flatten(F.transform("_matches", _parts)))))
+    found = found.withColumn("_all", F.array_distinct(F.flatten(F.transform("_matches", _parts))))
+    found = found.withColumn("_parts", F.array_sort(F.array_distinct(F.transform("_all", lambda p: _with_gender(p, F.col("_all"))))))
     # Texts with the same values share one lookup table, and none holds more than a text's own values.
     sets = found.select("_parts").distinct().checkpoint()
     each = sets.select("_parts", F.explode("_parts").alias("part"))
@@ -162,7 +175,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     looked_up = found.join(tables, "_parts")
 
     def replaced(match: Column) -> Column:
-        new = F.array_join(F.transform(_parts(match), lambda p: F.element_at("_table", p)), " ")
+        new = F.array_join(F.transform(_parts(match), lambda p: F.element_at("_table", _with_gender(p, F.col("_parts")))), " ")
         return F.concat(F.regexp_extract(match, f"^{LEAD}", 0), new)
 
     # Names that stand alone get the surrogate they have behind a title, unless the text also has them as common words.

@@ -82,6 +82,12 @@ def test_embedding_links_equal_all_pairs(spark, reachable):
     assert [tuple(g) for g in got] == [(i, counts[i], groups[i], groups[i] == i) for i in range(len(rows))]
 
 
+def test_vectors_are_compared_within_their_length(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [2.0, 0.0, 0.0]), (5, [0.0, 1.0]), (6, [3.0]), (7, [])]
+    got = sorted(tuple(r)[:3] for r in embedding_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect())
+    assert got == [(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 0, 5), (6, 0, 6), (7, 0, 7)]
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rows, docs = _docs(spark)
     words = [[w for w in (t or "").encode().split()] for _, t in rows]
