@@ -95,20 +95,18 @@ def upsert(
     def clustered(df: DataFrame) -> DataFrame:
         return df.repartition(partition_by) if (partition_by and one_file_per_partition) else df
 
-    if existing is None:
-        write_table(clustered(keep_last(updates, keys, order)), path, [partition_by] if partition_by else (), mode="overwrite")
-        return
-    if partition_by:
-        touched = [r[0] for r in updates.select(partition_by).distinct().collect()]
-        existing = existing.filter(F.col(partition_by).isin(touched))
-    combined = existing.select(*columns).withColumn("_stored", F.lit(1)).unionByName(
-        updates.withColumn("_stored", F.lit(0))
-    )
+    combined = updates.withColumn("_stored", F.lit(0))
+    if existing is not None:
+        if partition_by:
+            touched = [r[0] for r in updates.select(partition_by).distinct().collect()]
+            existing = existing.filter(F.col(partition_by).isin(touched))
+        combined = existing.select(*columns).withColumn("_stored", F.lit(1)).unionByName(combined)
     journal = f"{_journals(path)}/{uuid.uuid4().hex}"
     clustered(keep_last(combined, keys, [*order, "_stored"]).drop("_stored")).write.parquet(journal)
     _replace(spark, path, journal, partition_by)
-    # Made above, and of no use once its rows are in the table.
-    _files(spark, journal).delete(spark._jvm.org.apache.hadoop.fs.Path(journal), True)
+    # Both made above, and of no use once the rows are in the table; the mark goes last, so that no journal is applied twice.
+    for made in (journal, f"{journal}.applied"):
+        _files(spark, journal).delete(spark._jvm.org.apache.hadoop.fs.Path(made), True)
 
 
 def _files(spark: SparkSession, path: str):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import math
 import time
 
@@ -122,6 +123,27 @@ def test_interrupted_upsert_is_finished_by_the_next(spark, scratch, monkeypatch)
     assert sorted((r.k, r.v) for r in spark.read.parquet(path).collect()) == [(1, 1), (2, 5)]
 
 
+def test_interrupted_first_write_loses_no_row(spark, scratch, monkeypatch):
+    path, whole = f"{scratch}/t", storage.overwrite_partitions
+    rows = lambda xs: spark.createDataFrame(xs, "k int, v int, d int")
+    args = (["k"], ["v"], "d")
+
+    def dies(df, target, by):
+        whole(df.filter("d = 0"), target, by)  # one partition is placed, the other not
+        raise OSError("made up for the test")
+
+    monkeypatch.setattr(storage, "overwrite_partitions", dies)
+    with pytest.raises(OSError):
+        storage.upsert(spark, path, rows([(1, 1, 0), (2, 1, 1)]), *args)
+    monkeypatch.setattr(storage, "overwrite_partitions", whole)
+    for v in (5, 6):
+        storage.upsert(spark, path, rows([(1, v, 0)]), *args)
+    assert sorted((r.k, r.v) for r in spark.read.parquet(path).collect()) == [(1, 6), (2, 1)]
+    # Only the journal of the run that died is left, with its mark.
+    left = [f for f in os.listdir(f"{path}-journal") if not f.startswith(".")]
+    assert len(left) == 2 and sum(f.endswith(".applied") for f in left) == 1
+
+
 def test_first_calls_keep_the_overall_rate(spark):
     places = spark.range(4).selectExpr("id as place_id", "string(id) as name", "double(id) as lat", "double(id) as lon")
     settings = FetchSettings(url="https://provider.invalid/weather", rate_per_second=2.0, key_variable=None)
