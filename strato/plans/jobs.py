@@ -28,6 +28,7 @@ from strato.operators import (
     neighbours,
     places,
     recovery,
+    release,
     stations,
     summaries,
     sweeps,
@@ -433,6 +434,20 @@ def daily_temperature_map(spark: SparkSession, sf_dir: str) -> DataFrame:
     return neighbours.daily_temperature_map(history.dedupe_observations(clean_feed(spark, sf_dir)))
 
 
+def place_record_release(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish one checked series per configured place as a table of its own.
+
+    Rows that fail a consistency rule or belong to no place go to a ``set_aside`` table with their reasons.
+    """
+    folder = run_folder(spark, "place_record_release")
+    candidates = history.merge_candidates(tables.observation_history(spark, sf_dir), clean_feed_with_metadata(spark, sf_dir))
+    write_table(release.check_for_release(candidates, tables.places(spark, sf_dir)), f"{folder}/checked")
+    checked = spark.read.parquet(f"{folder}/checked")
+    write_table(checked.filter(F.size("reasons") > 0).select(*CLEAN_COLUMNS, "reasons"), f"{folder}/set_aside")
+    write_table(release.place_series(checked), f"{folder}/release")
+    return spark.read.parquet(f"{folder}/release")
+
+
 # ---------------------------------------------------------------- stations and days
 
 
