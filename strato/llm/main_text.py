@@ -4,7 +4,8 @@ Every text block gives points to its parent and half as many to its
 grandparent: one, one more per comma, and up to three for length.  A
 container's points are discounted by the share of its text inside links.  The
 best container is kept, with the whole article or main element around it, and
-so is all text beside it that is not mostly links.
+so is all text beside it that is not mostly links.  Beside an article or main
+element only more of their kind and a heading that the article lacks are kept.
 """
 
 import re
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 #: Elements that never hold article text, whatever their score.
 DROPPED = frozenset(
-    "head script style noscript template nav footer aside form button select textarea input label svg canvas "
+    "head script style noscript template nav footer aside button select textarea input label legend svg canvas "
     "iframe object embed audio video map dialog menu".split()
 )
 #: Elements whose text is set apart from what stands before and after them.
@@ -46,12 +47,14 @@ SPACES = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "items", "dropped", "marks", "points", "length", "linked")
+    __slots__ = ("tag", "parent", "items", "dropped", "marks", "outside", "points", "length", "linked")
 
     def __init__(self, tag: str, parent: "Node | None", dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.items: list[Node | str] = []
         self.marks = ""
+        #: A form or an element hidden from readers' aids: no part of an article, though it may hold a whole page.
+        self.outside = False
         self.points, self.length, self.linked = 0.0, 0, 0
 
     def score(self) -> float:
@@ -88,13 +91,13 @@ class PageTree(HTMLParser):
             self.at.items.append("\n" if tag == "br" else " ")
             return
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        dropped = tag in DROPPED or hidden
+        dropped = tag in DROPPED or any(k == "hidden" for k, _ in attrs)
         if tag == "header":
             dropped = dropped or not self._inside({"article", "main"})
         self.at.items.append(node := Node(tag, self.at, dropped or self.at.dropped))
         if tag not in ("html", "body", "article", "main") and MENTIONED.search(named):
             node.marks = named
+        node.outside = tag == "form" or ("aria-hidden", "true") in attrs
         self.nodes.append(node)
         self.at = node
 
@@ -135,7 +138,8 @@ def _mostly_links(node: Node) -> bool:
 def _drop_surroundings(nodes: list[Node]) -> None:
     """Drop elements by their names, but none around the article or most of the page's paragraph text.
 
-    An element whose name only mentions surroundings goes if it is mostly links.
+    An element whose name only mentions surroundings goes if it is mostly links.  Where paragraphs
+    hold less than half of a page's text, all its text outside links counts.
     """
     around: set[int] = set()
     articles = [x for x in nodes if x.tag in ("article", "main") and x.length and not x.dropped]
@@ -146,13 +150,16 @@ def _drop_surroundings(nodes: list[Node]) -> None:
             node = node.parent
     else:
         written = {id(x): x.length - x.linked if x.tag in ("p", "pre") and not x.dropped else 0 for x in nodes}
+        if 2 * sum(written.values()) < nodes[0].length - nodes[0].linked:
+            written = {id(x): sum(len(i.strip()) for i in x.items if isinstance(i, str)) if x.tag != "a" else 0 for x in nodes}
         for x in reversed(nodes):
             if x.parent is not None:
                 written[id(x.parent)] += written[id(x)]
         around = {i for i, n in written.items() if 2 * n > written[id(nodes[0])]}
     for x in nodes:
-        named = x.marks and id(x) not in around and (NAMED.search(x.marks) or _mostly_links(x))
-        x.dropped = x.dropped or bool(named) or x.parent is not None and x.parent.dropped
+        named = x.marks and (NAMED.search(x.marks) or _mostly_links(x))
+        surrounds = id(x) not in around and (x.outside or bool(named))
+        x.dropped = x.dropped or surrounds or x.parent is not None and x.parent.dropped
 
 
 def _blocks(top: list[Node]) -> list[tuple[Node, str]]:
@@ -196,7 +203,7 @@ def main_text(html: str | None) -> str:
         return ""
     tree = PageTree(html)
     _measure(tree.nodes)
-    if any(x.marks for x in tree.nodes):
+    if any(x.marks or x.outside for x in tree.nodes):
         _drop_surroundings(tree.nodes)
         _measure(tree.nodes)
     scored: dict[int, Node] = {}
@@ -211,17 +218,44 @@ def main_text(html: str | None) -> str:
             share, node = share / 2, node.parent
     if not scored:
         return ""
-    best = node = max(scored.values(), key=Node.score)
+    best = node = _longest_article(tree.nodes) or max(scored.values(), key=Node.score)
     while node is not None:
         if node.tag in ("article", "main"):
             best = node
         node = node.parent
     if best.parent is None:
         return "\n".join(text for _, text in _blocks([best]))
-    _drop_links_beside(best)
+    if best.tag in ("article", "main"):
+        _keep_articles_beside(best)
+    else:
+        _drop_links_beside(best)
     return "\n".join(text for _, text in _blocks([best.parent]))
 
 
+def _longest_article(nodes: list[Node]) -> Node | None:
+    """The longest article or main element of a page that has more than half of its text in such elements."""
+    articles: list[Node] = []
+    inside: set[int] = set()
+    for x in nodes:  # parents come before their children
+        if x.parent is not None and id(x.parent) in inside:
+            inside.add(id(x))
+        elif x.tag in ("article", "main") and not x.dropped:
+            inside.add(id(x))
+            articles.append(x)
+    return max(articles, key=lambda x: x.length) if 2 * sum(x.length for x in articles) > nodes[0].length else None
+
+
+def _keep_articles_beside(best: Node) -> None:
+    """Of what stands beside an article, keep other articles, and the page's heading if the article has none."""
+    inner, titled = [best], False
+    while inner and not titled:
+        node = inner.pop()
+        titled = node.tag == "h1" and not node.dropped
+        inner.extend(x for x in node.items if isinstance(x, Node))
+    kept = {"article", "main"} if titled else {"article", "main", "h1"}
+    best.parent.items = [x for x in best.parent.items if isinstance(x, Node) and x.tag in kept]
+
+
 def _drop_links_beside(best: Node) -> None:
     """Of what stands beside ``best``, drop blocks and lines that are mostly links."""
     line: list[Node | str] = []
