@@ -14,14 +14,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strato.llm.words import words
+from strato.plans.joins import sized_join
+from strato.plans.workspace import shared_folder
 
 WINDOW = 10
 #: Bytes of benchmark text searched at once; a larger benchmark is searched block by block.
 BLOCK_BYTES = 16 << 20
 SHARD_WORDS = 500_000
+#: Pairs of equal windows, one in a document and one in an item, that are compared at once.
+PAIRS = 1_000_000
 MATCHES = "array<struct<doc_word: int, length: int, item_word: int, item_id: string>>"
 
 
+def _ranges(start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers from each ``start``, ``n`` of them, after the index of the range that each belongs to."""
+    owner = np.repeat(np.arange(len(n)), n)
+    return owner, start[owner] + np.arange(len(owner)) - (np.cumsum(n) - n)[owner]
+
+
+def _joined(item: np.ndarray, diagonal: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Stretches of one item and diagonal that follow each other without a gap, made one."""
+    order = np.lexsort((first, diagonal, item))
+    item, diagonal, first, end = (x[order] for x in (item, diagonal, first, end))
+    new = np.ones(len(item), bool)
+    new[1:] = (np.diff(item) != 0) | (np.diff(diagonal) != 0) | (first[1:] != end[:-1])
+    begin = np.flatnonzero(new)
+    return item[begin], diagonal[begin], first[begin], end[np.append(begin[1:], len(item))[: len(begin)] - 1]
+
+
 class SuffixSearch:
     """Finds the windows of some benchmark items in shards of documents."""
 
@@ -39,9 +59,15 @@ class SuffixSearch:
                 item.append(n)
                 at.append(i)
                 size.append(length)
-        self.tests = np.array(flat, ">u4").reshape(-1, window)
-        self.item, self.at, self.size = (np.array(x, np.int64) for x in (item, at, size))
-        self.least = int(self.size.min()) if len(self.size) else window
+        self.item, self.at = np.array(item, np.int64), np.array(at, np.int64)
+        self.sizes = np.array([min(window, len(t)) for t in texts], np.int64)
+        self.least = min(size, default=window)
+        # Each different window is searched once; ``members`` lists its places in the items.
+        tests = np.array(flat, ">u4").reshape(-1, window)
+        _, first, which = np.unique(self._key(tests), return_index=True, return_inverse=True)
+        self.tests, self.length = tests[first], np.array(size, np.int64)[first]
+        self.members = np.argsort(which, kind="stable")
+        self.n_members = np.bincount(which, minlength=len(first))
 
     def _key(self, rows: np.ndarray) -> np.ndarray:
         return np.ascontiguousarray(rows, ">u4").view(f"S{4 * self.window}").ravel()
@@ -63,28 +89,35 @@ class SuffixSearch:
         keys = self._key(np.lib.stride_tricks.sliding_window_view(padded, self.window)[suffixes])
         order = np.argsort(keys, kind="stable")
         keys, suffixes = keys[order], suffixes[order]
-        last = np.where(np.arange(self.window) < self.size[:, None], self.tests, 0xFFFFFFFF)
+        last = np.where(np.arange(self.window) < self.length[:, None], self.tests, 0xFFFFFFFF)
         low = np.searchsorted(keys, self._key(self.tests), "left")
         high = np.searchsorted(keys, self._key(last), "right")
-        n = np.maximum(high - low, 0)
-        test = np.repeat(np.arange(len(n)), n)
-        if not len(test):
-            return found
-        place = suffixes[np.repeat(low - np.cumsum(n) + n, n) + np.arange(len(test))]
-        item, at, size = self.item[test], self.at[test], self.size[test]
-        diagonal = place - at
-        order = np.lexsort((place, diagonal, item))
-        place, at, size, item, diagonal = (x[order] for x in (place, at, size, item, diagonal))
-        first = np.ones(len(place), bool)
-        first[1:] = (np.diff(item) != 0) | (np.diff(diagonal) != 0) | (np.diff(place) != 1)
-        begin = np.flatnonzero(first)
-        end = np.append(begin[1:], len(place)) - 1
-        length = place[end] + size[end] - place[begin]
-        doc = np.searchsorted(starts, place[begin], "right") - 1
-        for d, p, m, a, i in zip(*(x.tolist() for x in (doc, place[begin] - starts[doc], length, at[begin], item[begin])), strict=True):
+        test, hit = _ranges(low, np.maximum(high - low, 0))
+        item, at, place, end = self._longest(test, suffixes[hit])
+        doc = np.searchsorted(starts, place, "right") - 1
+        for d, p, m, a, i in zip(*(x.tolist() for x in (doc, place - starts[doc], end - place, at, item)), strict=True):
             found[d].append((p, m, a, self.ids[i]))
         return found
 
+    def _longest(self, test: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Longest matches from the windows found at ``place``: item, word of the item, first place and end."""
+        order = np.argsort(place, kind="stable")
+        test, place = test[order], place[order]
+        first_member = np.cumsum(self.n_members) - self.n_members
+        pairs = np.cumsum(self.n_members[test])
+        runs = [(np.zeros(0, np.int64),) * 4]
+        begin = 0
+        while begin < len(test):
+            limit = PAIRS + (pairs[begin - 1] if begin else 0)
+            end = max(int(np.searchsorted(pairs, limit, "right")), begin + 1)
+            some = test[begin:end]
+            hit, member = _ranges(first_member[some], self.n_members[some])
+            where, member = place[begin:end][hit], self.members[member]
+            runs.append(_joined(self.item[member], where - self.at[member], where, where + 1))
+            begin = end
+        item, diagonal, first, end = _joined(*(np.concatenate(x) for x in zip(*runs, strict=True)))
+        return item, first - diagonal, first, end - 1 + self.sizes[item]
+
     def matches(self, texts: Iterator[str | None]) -> Iterator[tuple[int, list[tuple[int, int, int, str]]]]:
         """Word count and longest matches of each text, searched shard by shard."""
         docs, size = [], 0
@@ -124,20 +157,34 @@ def benchmark_overlap(
     words, a wordless item or one without an id matches nothing, and repeated rows are each
     judged alike.  A column already called ``name`` is replaced.
 
-    The benchmark is read in blocks of about ``block_bytes``, so what a task
-    holds has a bound whatever the benchmark's size.
+    The benchmark is read in blocks of about ``block_bytes``, one after the other, so what a task and
+    Spark's driver hold has a bound whatever the benchmark's size.  The matches of all blocks but the last are
+    stored, by a digest of the text, in the session's shared folder.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("i"), F.col("text").alias("t")).dropna()
     size = items.agg(F.coalesce(F.sum(F.octet_length("t")), F.lit(0))).first()[0]
     blocks = size // block_bytes + 1
     columns = [c for c in docs.columns if c != name]
-    docs, parts = docs.select(F.struct(*docs.columns).alias("_row"), "text"), []
-    for b in range(blocks):
+
+    def searched(b: int) -> Column:
         block = items.filter(F.pmod(F.xxhash64("i", "t"), F.lit(blocks)) == b)
-        parts.append(f"_overlap_{b}")
-        docs = docs.withColumn(parts[-1], _search(F.col("text"), [tuple(r) for r in block.collect()], window))
-    matches = F.array_sort(F.flatten(F.array(*[F.col(p)["matches"] for p in parts])))
-    docs = docs.withColumn(parts[0], F.struct(F.col(parts[0])["n_words"].alias("n_words"), matches.alias("matches")))
+        return _search(F.col("text"), [tuple(r) for r in block.collect()], window)
+
+    digest = F.sha2(F.col("text").cast("binary"), 256)
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), "text")
+    stored = None
+    for b in range(blocks - 1):
+        shared_folder(docs.sparkSession)
+        found = docs.select(digest.alias("_text"), searched(b)["matches"].alias("_stored")).filter(F.size("_stored") > 0)
+        found = found.dropDuplicates(["_text"]).checkpoint()
+        stored = found if stored is None else stored.unionByName(found)
+    rows = rows.withColumn("_found", searched(blocks - 1))
+    matches = F.col("_found")["matches"]
+    if stored is not None:
+        each = stored.groupBy("_text").agg(F.flatten(F.collect_list("_stored")).alias("_stored"))
+        rows = sized_join(rows.withColumn("_text", digest), each, ["_text"], "left")
+        matches = F.concat(matches, F.coalesce("_stored", F.array().cast(MATCHES)))
+    docs = rows.withColumn("_found", F.struct(F.col("_found")["n_words"].alias("n_words"), F.array_sort(matches).alias("matches")))
 
     def cover(seen: Column, m: Column) -> Column:
         """Words covered so far and where they end; matches come by their first word."""
@@ -145,10 +192,10 @@ def benchmark_overlap(
         more = F.greatest(end - F.greatest(seen["end"], m["doc_word"]), F.lit(0))
         return F.struct((seen["n"] + more).alias("n"), F.greatest(seen["end"], end).alias("end"))
 
-    found = F.col(parts[0])["matches"]
+    found = F.col("_found")["matches"]
     nothing = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("end"))
     overlap = F.struct(
-        F.col(parts[0])["n_words"].alias("n_words"),
+        F.col("_found")["n_words"].alias("n_words"),
         F.aggregate(found, nothing, cover, lambda s: s["n"]).alias("n_hit"),
         F.array_sort(F.array_distinct(F.transform(found, lambda m: m["item_id"]))).alias("items"),
         found.alias("matches"),
