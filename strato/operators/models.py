@@ -2,7 +2,7 @@
 
 * Regions: k-means (Spark ML) on places as unit vectors on the sphere, so
   clusters do not break at the antimeridian.
-* Temperature: one least-squares model per city, ``temp ~ 1 + hours + sin/cos
+* Temperature: one ridge regression per city, ``temp ~ 1 + hours + sin/cos
   of the UTC hour``.  The fit needs only sums of products, which a grouped
   aggregate computes with map-side combine; only the 4x4 systems, one row
   per city, reach Python, where numpy solves them partition by partition.
@@ -20,7 +20,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strato.functions.columns import SECONDS_PER_DAY, SECONDS_PER_HOUR
@@ -54,33 +54,30 @@ def place_region_clusters(places: DataFrame, k: int = 8, seed: int = 7) -> DataF
 _TERMS = ("one", "hours", "sin_h", "cos_h")
 
 
-def _solve(pdf: pd.DataFrame, min_rows: int) -> pd.DataFrame:
+#: The fit is drawn towards the city's mean as if by one observation without any effect, the trend by one a month away.
+_SHRINKAGE = np.diag([1.0, (30 * 24.0) ** 2, 1.0, 1.0])
+
+
+def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
     out = []
     for row in pdf.itertuples(index=False):
-        n = int(row.n)
         xtx = np.zeros((4, 4))
         for i in range(4):
             for j in range(i, 4):
                 xtx[i, j] = xtx[j, i] = getattr(row, f"xx_{i}{j}")
-        xty = np.array([getattr(row, f"xy_{i}") for i in range(4)])
-        method = "regression"
-        if n >= min_rows and np.isfinite(xtx).all() and np.isfinite(xty).all():
-            beta = np.linalg.solve(xtx + 1e-6 * np.eye(4), xty)
-            h = (row.last_second + SECONDS_PER_HOUR) % SECONDS_PER_DAY / SECONDS_PER_HOUR
-            x = np.array([1.0, 1.0, math.sin(2 * math.pi * h / 24), math.cos(2 * math.pi * h / 24)])
-            forecast = float(x @ beta)
-        else:
-            forecast, method = float(row.mean_t), "mean"
-        out.append((row.city, forecast, n, method))
-    return pd.DataFrame(out, columns=["city", "temperature_forecast_c", "training_rows", "method"])
-
-
-def next_hour_temperature_forecast(record: DataFrame, min_rows: int = 8) -> DataFrame:
+        xty = np.array([getattr(row, f"xy_{i}") for i in range(4)]) - row.mean_t * xtx[0]
+        h = (row.last_second + SECONDS_PER_HOUR) % SECONDS_PER_DAY / SECONDS_PER_HOUR
+        x = np.array([1.0, 1.0, math.sin(2 * math.pi * h / 24), math.cos(2 * math.pi * h / 24)])
+        out.append((row.city, float(row.mean_t + x @ np.linalg.solve(xtx + _SHRINKAGE, xty)), int(row.n)))
+    return pd.DataFrame(out, columns=["city", "temperature_forecast_c", "training_rows"])
+
+
+def next_hour_temperature_forecast(record: DataFrame) -> DataFrame:
     """Per city: temperature forecast one hour after its latest observation.
 
     Hours are counted from the city's latest observation, so the forecast point
-    is hours = 1 and the normal equations stay well conditioned.  Cities with fewer than
-    ``min_rows`` observations get their mean; ``method`` tells which was used.
+    is hours = 1.  Every city has the same shrunken fit: the fewer its observations, the
+    nearer the forecast is to their mean.
     """
     finite = record.filter(~F.isnan("temperature_c") & (F.abs("temperature_c") != float("inf")))
     last = finite.groupBy("city").agg(F.max("event_time").alias("last_event_time"))
@@ -104,19 +101,23 @@ def next_hour_temperature_forecast(record: DataFrame, min_rows: int = 8) -> Data
     # One row per city holds its whole normal equations, so each partition of
     # the small stats table is solved in one pandas call.
     fitted = stats.mapInPandas(
-        lambda batches: (_solve(pdf, min_rows) for pdf in batches),
-        "city string, temperature_forecast_c double, training_rows long, method string",
+        lambda batches: map(_solve, batches),
+        "city string, temperature_forecast_c double, training_rows long",
     )
     return (
         sized_join(fitted, last, ["city"], "inner")
         .withColumn("forecast_time", F.col("last_event_time") + F.expr("INTERVAL 1 HOUR"))
-        .select("city", "last_event_time", "forecast_time", "temperature_forecast_c", "training_rows", "method")
+        .select("city", "last_event_time", "forecast_time", "temperature_forecast_c", "training_rows")
     )
 
 
 _NOWCAST_FEATURES = ("temperature_c", "humidity_pct", "pressure_hpa", "wind_speed_ms", "cloud_cover_pct", "rain_now", "sin_h", "cos_h")
 
 
+def _raining(precip: Column) -> Column:
+    return (precip > 0) & ~F.isnan(precip)
+
+
 def _features(df: DataFrame, prefix: str = "") -> DataFrame:
     def c(name: str):
         return F.col(prefix + name)
@@ -133,7 +134,7 @@ def _features(df: DataFrame, prefix: str = "") -> DataFrame:
         F.coalesce(c("pressure_hpa").cast("double"), F.lit(1013.0)).alias("f_pressure_hpa"),
         F.coalesce(finite("wind_speed_ms"), F.lit(0.0)).alias("f_wind_speed_ms"),
         F.coalesce(c("cloud_cover_pct").cast("double"), F.lit(50.0)).alias("f_cloud_cover_pct"),
-        F.when(c("precip_mm") > 0, 1.0).otherwise(0.0).alias("f_rain_now"),
+        F.when(_raining(c("precip_mm")), 1.0).otherwise(0.0).alias("f_rain_now"),
         F.sin(h * (2 * math.pi / 24)).alias("f_sin_h"),
         F.cos(h * (2 * math.pi / 24)).alias("f_cos_h"),
     )
@@ -150,7 +151,7 @@ def rain_nowcast_classifier(record: DataFrame, current: DataFrame) -> DataFrame:
     clean = record.filter(~F.isnan("temperature_c") & (F.abs("temperature_c") != float("inf"))).select(*cols)
     seq = with_previous(clean.withColumn("_b", time_bucket("event_time")), ["city"], ["event_time"], "_b", cols[1:])
     pairs = seq.filter(F.col("prev_event_time").isNotNull()).withColumn(
-        "label", F.when((F.col("precip_mm") > 0) & ~F.isnan("precip_mm"), 1.0).otherwise(0.0)
+        "label", F.when(_raining(F.col("precip_mm")), 1.0).otherwise(0.0)
     )
     train = _features(pairs, "prev_")
     assembler = VectorAssembler(inputCols=[f"f_{n}" for n in _NOWCAST_FEATURES], outputCol="features")

@@ -118,7 +118,7 @@ def test_decimal_text(spark):
     assert float(out[6]) == 1e25
 
 
-def test_forecast_matches_numpy_least_squares(spark, sf01):
+def test_forecast_matches_least_squares_with_rows_for_the_shrinkage(spark, sf01):
     import collections
 
     import numpy as np
@@ -132,8 +132,6 @@ def test_forecast_matches_numpy_least_squares(spark, sf01):
     got = {r.city: r.temperature_forecast_c for r in models.next_hour_temperature_forecast(record).collect()}
     checked = 0
     for city, obs in by_city.items():
-        if len(obs) < 8:
-            continue
         last = max(s for s, _ in obs)
 
         def feats(s):
@@ -142,8 +140,10 @@ def test_forecast_matches_numpy_least_squares(spark, sf01):
 
         x = np.array([feats(s) for s, _ in obs])
         y = np.array([t for _, t in obs])
-        beta = np.linalg.solve(x.T @ x + 1e-6 * np.eye(4), x.T @ y)
-        expected = float(np.array(feats(last + 3600)) @ beta)
+        # One more row for each term, a month for the trend, in which the term has no effect on the mean.
+        more = np.diag([1.0, 30 * 24.0, 1.0, 1.0])
+        beta = np.linalg.lstsq(np.vstack([x, more]), np.append(y - y.mean(), np.zeros(4)))[0]
+        expected = float(y.mean() + np.array(feats(last + 3600)) @ beta)
         assert abs(got[city] - expected) <= 1e-6 * max(1.0, abs(expected)), city
         checked += 1
     assert checked > 0
