@@ -1,10 +1,9 @@
 """Near-duplicate embeddings by exact cosine, compared tile by tile in PCA order.
 
-Vectors are turned so that their leading dimensions hold most of the variance.
-A pair's product is summed over these first; the rest cannot add more than the
-product of the two remainders' norms, so pairs that cannot reach the threshold
-any more are given up early.  The first dimensions also sort vectors into cells, and
-only tiles of neighbouring cells are compared.
+Vectors are turned so that their leading dimensions hold most of the variance.  These sort them into
+cells, and only tiles of neighbouring cells are compared.  Products in single precision find the pairs
+that may reach the threshold; double precision decides.  Tiles travel in a few large blocks, and each
+two blocks meet in one task, so a vector is sent about once for each block and not for each near tile.
 """
 
 import math
@@ -21,9 +20,11 @@ from strato.plans.workspace import shared_folder
 
 THRESHOLD = 0.95
 TILE = 2_048
+STRIP = 256
 CELL_DIMENSIONS = 3
-STRIP = 512
-SLACK = 1e-9
+#: Each two blocks of tiles make a task: at least so many blocks, and more where one would exceed these bytes.
+BLOCKS = 6
+BLOCK_BYTES = 32 << 20
 
 
 def usable(vector: Column) -> Column:
@@ -60,66 +61,54 @@ def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(total[:-1] / n - np.outer(mean, mean))[1][:, ::-1]
 
 
-def close_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of rows of ``a`` and ``b`` whose cosine reaches the threshold, strip by strip."""
-    ua, ub = _unit(a), _unit(b)
-    ra, rb = ua @ axes, ub @ axes
-    width = a.shape[1]
-    cuts = [c for c in (4, 8, 16, 32) if c < width]
-    left = lambda r, c: np.sqrt((r[:, c:] ** 2).sum(1))
-    rest = {c: (left(ra, c), left(rb, c)) for c in cuts}
+def close_pairs(a: np.ndarray, b: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of rows of ``a`` and ``b``, unit vectors in single precision, that may reach the threshold."""
+    slack = (a.shape[1] + 8) * float(np.finfo(np.float32).eps)
     for top in range(0, len(a), STRIP):
-        rows, columns = np.arange(top, min(top + STRIP, len(a))), np.arange(len(b))
-        product, done = np.zeros((len(rows), len(columns))), 0
-        for cut in cuts:
-            product += ra[rows, done:cut] @ rb[columns, done:cut].T
-            done = cut
-            possible = product + rest[cut][0][rows][:, None] * rest[cut][1][columns] >= threshold - SLACK
-            r, c = possible.any(1), possible.any(0)
-            rows, columns, product, possible = rows[r], columns[c], product[np.ix_(r, c)], possible[np.ix_(r, c)]
-            if possible.mean() < 0.05 if possible.size else True:
-                break
-        else:
-            possible = product + ra[rows, done:] @ rb[columns, done:].T >= threshold - SLACK
-        i, j = np.nonzero(possible)
-        i, j = rows[i], columns[j]
+        i, j = np.nonzero(a[top : top + STRIP] @ b.T >= np.float32(threshold - slack))
         for part in range(0, len(i), 100_000):
-            x, y = i[part : part + 100_000], j[part : part + 100_000]
-            exact = np.einsum("ij,ij->i", ua[x], ub[y]) >= threshold
-            yield x[exact], y[exact]
-
-
-def _compare(pair: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
-    """Links between two tiles (or within one): a count for each vector, and enough links to connect them."""
-    width = len(axes)
-    tiles = [
-        (np.frombuffer(r["ids"], np.int64), np.frombuffer(r["copies"], np.int64), np.frombuffer(r["x"], np.float32).reshape(-1, width))
-        for r in pair.to_pylist()
-    ]
-    (ids, copies, x), (other, other_copies, y) = tiles[0], tiles[-1]
-    both, links = np.concatenate([ids, other]), np.zeros(len(ids) + len(other), np.int64)
-    forest = Forest(len(both))
-    for i, j in close_pairs(x.astype(float), y.astype(float), axes, threshold):
-        if len(tiles) == 1:
-            i, j = i[i < j], j[i < j]
-        np.add.at(links, i, other_copies[j])
-        np.add.at(links, j + len(ids), copies[i])
-        forest.add(i, j + (len(ids) if len(tiles) > 1 else 0))
+            yield i[part : part + 100_000] + top, j[part : part + 100_000]
+
+
+def _compare(pair: pa.Table, width: int, threshold: float) -> pa.Table:
+    """Links between two blocks of tiles (or within one): a count for each vector, and enough links to connect them."""
+    tiles = sorted(pair.select(["block", "cell", "tile", "ids", "copies", "x"]).to_pylist(), key=lambda t: (t["block"], t["cell"], t["tile"]))
+    ids, copies = (np.concatenate([np.frombuffer(t[c], np.int64) for t in tiles]) for c in ("ids", "copies"))
+    x = np.concatenate([np.frombuffer(t["x"], np.float32) for t in tiles]).reshape(-1, width)
+    ends = np.cumsum([len(t["ids"]) // 8 for t in tiles])
+    starts = [0, *ends[:-1]]
+    unit = np.concatenate([_unit(x[s:e].astype(np.float64)).astype(np.float32) for s, e in zip(starts, ends, strict=True)])
+    blocks, cells = np.array([t["block"] for t in tiles]), np.array([t["cell"] for t in tiles])
+    links, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
+    alone = pair["low"][0] == pair["high"][0]
+    for n in range(len(tiles)):
+        near = (np.abs(cells - cells[n]) <= 1).all(1)
+        # Between two blocks, tiles of the same block are left to the task that has this block alone.
+        near &= (np.arange(len(tiles)) >= n) if alone else (blocks > blocks[n])
+        for m in np.flatnonzero(near):
+            for i, j in close_pairs(unit[starts[n] : ends[n]], unit[starts[m] : ends[m]], threshold):
+                i, j = i + starts[n], j + starts[m]
+                exact = np.einsum("ij,ij->i", _unit(x[i].astype(np.float64)), _unit(x[j].astype(np.float64))) >= threshold
+                exact &= i < j
+                i, j = i[exact], j[exact]
+                np.add.at(links, i, copies[j])
+                np.add.at(links, j, copies[i])
+                forest.add(i, j)
     some = np.flatnonzero(links)
-    a, b = (both[np.array(z, np.int64)] for z in (forest.a, forest.b))
+    a, b = (ids[np.array(z, np.int64)] for z in (forest.a, forest.b))
     none = pa.nulls(len(some), pa.int64())
     return pa.table(
         {
-            "id": np.concatenate([both[some], a]),
+            "id": np.concatenate([ids[some], a]),
             "links": np.concatenate([links[some], np.zeros(len(a), np.int64)]),
             "linked": pa.concat_arrays([none, pa.array(b)]),
         }
     )
 
 
-def _tiles(vectors: DataFrame, axes: np.ndarray, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Tiles of at most about ``TILE`` vectors of one cell, and the pairs of tiles to compare."""
-    spark, width = vectors.sparkSession, len(axes)
+def _tiles(vectors: DataFrame, axes: np.ndarray, threshold: float) -> DataFrame:
+    """Tiles of at most about ``TILE`` vectors of one cell."""
+    width = len(axes)
     dims = min(CELL_DIMENSIONS, width)
     # Unit vectors with this cosine are no further apart than a cell is wide.
     side = math.sqrt(2 - 2 * threshold) + 1e-6
@@ -141,25 +130,26 @@ def _tiles(vectors: DataFrame, axes: np.ndarray, threshold: float) -> tuple[Data
         return pa.table({"cell": first["cell"], "tile": first["tile"]} | {k: [v.tobytes()] for k, v in blobs.items()})
 
     schema = "cell array<long>, tile long, ids binary, copies binary, x binary"
-    tiles = placed.select("cell", "tile", "id", "copies", "embedding").groupBy("cell", "tile").applyInArrow(pack, schema).checkpoint()
-    names = tiles.select("cell", "tile")
-    around = F.array([F.array([F.lit(n // 3**d % 3 - 1) for d in range(dims)]) for n in range(3**dims)])
-    near = names.withColumn("step", F.explode(around)).select(
-        F.struct("cell", "tile").alias("a"), F.zip_with("cell", "step", lambda c, s: c + s).alias("cell")
-    )
-    pairs = near.join(names, "cell").select("a", F.struct("cell", "tile").alias("b")).filter("a <= b")
-    return tiles, pairs.select(F.xxhash64("a", "b").alias("pair"), F.explode(F.array_distinct(F.array("a", "b"))).alias("t"))
+    return placed.select("cell", "tile", "id", "copies", "embedding").groupBy("cell", "tile").applyInArrow(pack, schema)
+
+
+def block_pairs(tiles: DataFrame, blocks: int) -> DataFrame:
+    """Every tile with its ``block``, once for each two blocks ``low`` and ``high`` (or one alone) that it is part of."""
+    block = F.pmod(F.xxhash64("cell", "tile"), F.lit(blocks))
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
+    sides = tiles.withColumn("block", block).select("*", other)
+    return sides.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
 
 
 def _linked(good: DataFrame, width: int, threshold: float) -> DataFrame:
     """``vec_id``, ``n_links`` and ``component_id`` of usable vectors that all have ``width`` components."""
     vectors = good.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
     axes = principal_axes(vectors, width)
-    tiles, pairs = _tiles(vectors, axes, threshold)
-    sides = pairs.join(tiles.withColumn("t", F.struct("cell", "tile")), "t").select("pair", "ids", "copies", "x")
+    blocks = max(BLOCKS, math.ceil(vectors.count() * 4 * width / BLOCK_BYTES))
     found = (
-        sides.groupBy("pair")
-        .applyInArrow(lambda pair: _compare(pair, axes, threshold), "id long, links long, linked long")
+        block_pairs(_tiles(vectors, axes, threshold), blocks)
+        .groupBy("low", "high")
+        .applyInArrow(lambda pair: _compare(pair, width, threshold), "id long, links long, linked long")
         .checkpoint()
     )
     groups = connected_components(found.filter("linked is not null").select("id", "linked"))

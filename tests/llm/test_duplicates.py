@@ -7,7 +7,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from strato.llm import embedding_duplicates as tiled
 from strato.llm import simhash
 from strato.llm.embedding_duplicates import embedding_duplicates
 from strato.llm.repeated_passages import remove_repeated_passages
@@ -82,6 +84,26 @@ def test_embedding_links_equal_all_pairs(spark, reachable):
     assert [tuple(g) for g in got] == [(i, counts[i], groups[i], groups[i] == i) for i in range(len(rows))]
 
 
+def test_tiles_meet_in_blocks(spark, reachable, monkeypatch):
+    tiles = spark.createDataFrame([([0, 0, 0], i) for i in range(200)], "cell array<long>, tile long")
+    sent = tiled.block_pairs(tiles, 6).groupBy("low", "high").agg(F.collect_list("tile").alias("tiles")).collect()
+    # Sent once for each block, however many tiles are near.
+    assert sum(len(r.tiles) for r in sent) == 6 * 200
+    assert {(a, b) for r in sent for a in r.tiles for b in r.tiles} == {(a, b) for a in range(200) for b in range(200)}
+
+    monkeypatch.setattr(tiled, "TILE", 16)
+    monkeypatch.setattr(tiled, "BLOCK_BYTES", 1_000)
+    r = np.random.default_rng(5)
+    x = (np.repeat(r.normal(size=(30, 8)), 10, 0) + r.normal(size=(300, 8)) * 0.15).astype(np.float32)
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<float>")
+    v = x.astype(float) / np.linalg.norm(x.astype(float), axis=1)[:, None]
+    close = v @ v.T >= 0.95
+    np.fill_diagonal(close, False)
+    groups = reachable(len(x), np.argwhere(close).tolist())
+    found = sorted(tuple(g)[:3] for g in embedding_duplicates(rows).collect())
+    assert found == list(zip(range(300), close.sum(1).tolist(), groups))
+
+
 def test_vectors_are_compared_within_their_length(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [2.0, 0.0, 0.0]), (5, [0.0, 1.0]), (6, [3.0]), (7, [])]
     got = sorted(tuple(r)[:3] for r in embedding_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect())
