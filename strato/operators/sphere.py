@@ -137,6 +137,9 @@ def neighbour_means(rows: DataFrame, when: str, value: str, radius_km: float, pa
     Neighbours are the other positions of the same ``when`` at most ``radius_km`` away.  Small cells that lie wholly
     within the radius are added as one sum; only those that its edge cuts are looked into, so crowded areas
     do not need all pairs.  Rows without neighbours are left out.  Each (position, ``when``) comes once.
+
+    Each row is repeated for every cell it reaches.  Size estimates do not know that, so the joins are told to
+    shuffle: a broadcast would gather the repeated rows in the driver.
     """
     radius = chord(radius_km)
     small = radius / parts
@@ -145,12 +148,12 @@ def neighbour_means(rows: DataFrame, when: str, value: str, radius_km: float, pa
     key = ["latitude", "longitude", when, value]
     near, far = squared_range(F.col("small"), small)
     limit = radius * radius
-    reached = stored.select(*key, *AXES, F.explode(cells_within(radius)).alias("large")).join(cells, [when, "large"])
+    reached = stored.select(*key, *AXES, F.explode(cells_within(radius)).alias("large")).join(cells.hint("merge"), [when, "large"])
     reached = reached.withColumns({"near": near, "far": far}).filter(F.col("near") <= limit * (1 + SLACK))
     whole = F.col("far") <= limit * (1 - SLACK)
     sums = reached.filter(whole).select(*key, "n", "total")
     others = stored.select(when, "small", "large", *[F.col(c).alias(f"to_{c}") for c in AXES], F.col(value).alias("total"))
-    cut = reached.filter(~whole).select(*key, *AXES, "small", "large").join(others, [when, "small", "large"])
+    cut = reached.filter(~whole).select(*key, *AXES, "small", "large").join(others.hint("merge"), [when, "small", "large"])
     cut = cut.filter(squared_chord("", "to_") <= limit).select(*key, F.lit(1).cast("long").alias("n"), "total")
     # A position is within its own radius: it is taken off again.
     found = sums.unionByName(cut).groupBy(*key).agg((F.sum("n") - 1).alias("neighbours"), (F.sum("total") - F.col(value)).alias("total"))

@@ -68,6 +68,14 @@ def test_temperature_map(spark):
     assert found == expected
 
 
+def test_neighbours_are_not_gathered_in_the_driver(spark):
+    rows = spark.createDataFrame([(1.0, 2.0, 3, 4.0), (1.5, 2.0, 3, 5.0)], "latitude double, longitude double, hour long, t double").checkpoint()
+    found = sphere.neighbour_means(rows, "hour", "t", 300)
+    assert found.count() == 2
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
+
+
 def test_places_get_the_latest_conditions_of_the_nearest_position(spark, data_dir):
     odd = f"{data_dir}/odd"
     feed = [r for r in jobs.clean_feed_with_metadata(spark, odd).collect() if r.latitude is not None and r.longitude is not None]
