@@ -16,6 +16,13 @@ from strato.plans.workspace import shared_folder
 
 #: Observations after which spells that can no longer change are handed on.
 SETTLE = 5_000
+MEANS = ("m0", "m1", "m2")
+#: Days are first matched among those whose means lie in one cell of so many degrees, at most about so many at once.
+FIRST_SIDE, TILE = 2.0, 4_096
+#: So many curves at most, or about, meet as many others in one task.
+CROWD = 65_536
+#: Curves compared at once with all others of a group.
+STRIP = 64
 
 
 class Segmentation:
@@ -149,43 +156,96 @@ def _difference(a: Column, b: Column) -> Column:
     return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x) / 24)
 
 
+def _best_earlier(asked: pa.Table, stored: pa.Table) -> pa.Table:
+    """For each curve of ``asked`` the most similar one of ``stored`` with an earlier day, if there is one."""
+    matrix = lambda t: t["curve"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, 24)
+    day = lambda t: t["day"].cast(pa.int32()).to_numpy()
+    stored = stored.take(np.argsort(day(stored), kind="stable"))
+    x, y, days = matrix(asked), matrix(stored), day(asked)
+    middle = y.mean(0) if len(y) else 0.0
+    near_x, near_y = x - middle, y - middle
+    squares = (near_y * near_y).sum(1)
+    found, match, difference = [], [], []
+    for now in np.unique(days):
+        earlier = int(np.searchsorted(day(stored), now))
+        rows = np.flatnonzero(days == now) if earlier else ()
+        for strip in (rows[i : i + STRIP] for i in range(0, len(rows), STRIP)):
+            apart = squares[:earlier] - 2 * (near_x[strip] @ near_y[:earlier].T)
+            best = apart.argmin(1)
+            exact = ((x[strip] - y[best]) ** 2).sum(1)
+            # Rounding may confuse curves that are almost equal: these are compared one by one.
+            for i in np.flatnonzero(~(exact > 1e-4)):
+                each = ((y[:earlier] - x[strip[i]]) ** 2).sum(1)
+                best[i], exact[i] = each.argmin(), each.min()
+            found.append(strip)
+            match.append(best)
+            difference.append(np.sqrt(exact / 24))
+    found, match = (np.concatenate([np.zeros(0, np.int64), *z]) for z in (found, match))
+    own, other = asked.select(["station_id", "day"]).take(found), stored.select(["station_id", "day"]).take(match)
+    columns = [*own.columns, pa.array(np.concatenate([np.zeros(0), *difference])), *other.columns]
+    return pa.table(columns, ["station_id", "day", "difference", "match_station_id", "match_day"])
+
+
+MATCH = "station_id long, day date, difference double, match_station_id long, match_day date"
+
+
+def _first_matches(curves: DataFrame) -> DataFrame:
+    """A similar earlier day for most curves: the best among up to about ``TILE`` curves that run at the same level."""
+    cells = curves.select("station_id", "day", "curve", *[F.floor(F.col(m) / FIRST_SIDE).alias(m) for m in MEANS])
+    parts = cells.groupBy(*MEANS).agg(F.ceil(F.count("*") / TILE).alias("parts"))
+    dealt = cells.join(parts, list(MEANS)).withColumn("part", F.pmod(F.xxhash64("station_id", "day"), F.col("parts")))
+    return dealt.groupBy(*MEANS, "part").applyInArrow(lambda t: _best_earlier(t, t), MATCH)
+
+
+def _best_matches(asked: DataFrame, stored: DataFrame) -> DataFrame:
+    """The best match of each curve of ``asked`` among all earlier ones of ``stored`` within its ``reach``."""
+    # Cells are two to four times as wide as the reach, so a curve looks into one or two along each mean.
+    level = F.greatest(F.ceil(F.log2(F.col("reach") + 1e-6)) + 1, F.lit(-10)).cast("int")
+    asked = asked.select("station_id", "day", "curve", *MEANS, "reach", level.alias("level"))
+    levels = [r.level for r in asked.select("level").distinct().collect()]
+    at = lambda value: F.floor(value / F.pow(F.lit(2.0), F.col("level"))).cast("long")
+    reach = F.col("reach") * (1 + 1e-9) + 1e-9
+    for m in MEANS:
+        asked = asked.withColumn(f"cell_{m}", F.explode(F.sequence(at(F.col(m) - reach), at(F.col(m) + reach))))
+    key = ["level", *[f"cell_{m}" for m in MEANS]]
+    asked = asked.select("station_id", "day", "curve", *key)
+    stored = stored.withColumn("level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")))
+    stored = stored.select("station_id", "day", "curve", "level", *[at(F.col(m)).alias(f"cell_{m}") for m in MEANS])
+    # Crowded cells are cut on both sides, and every two parts meet.
+    count = lambda rows, name: rows.groupBy(*key).agg(F.ceil(F.count("*") / CROWD).alias(name))
+    parts = count(asked, "asked_parts").join(count(stored, "stored_parts"), key).checkpoint()
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("station_id", "day"), F.col(f"{own}_parts")).alias(own)
+        return rows.join(parts, key).select(*rows.columns, part, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_parts") - 1)).alias(other))
+
+    left, right = (dealt(*x).groupBy(*key, "asked", "stored") for x in ((asked, "asked", "stored"), (stored, "stored", "asked")))
+    return left.cogroup(right).applyInArrow(_best_earlier, MATCH)
+
+
 def similar_station_days(record: DataFrame) -> DataFrame:
     """For every station's day, the most similar day of an earlier date at any station.
 
     The means of three parts of a day never differ by more than the curves do, so they place each curve in space.  A first
-    match, the station's own last day or else the earliest day of all, bounds how far away a better one can be,
-    and only curves within that reach are compared.
+    match, the best of some curves at the same level, the station's own last day or else the earliest day of all,
+    bounds how far away a better one can be, and only curves within that reach are compared.
     """
     shared_folder(record.sparkSession)
     parts = [F.aggregate(F.slice("curve", 8 * i + 1, 8), F.lit(0.0), lambda s, x: s + x) / 8 / math.sqrt(3) for i in range(3)]
-    curves = daily_curves(record).withColumns({f"m{i}": p for i, p in enumerate(parts)}).withColumn("year", F.year("day")).checkpoint()
+    curves = daily_curves(record).withColumns(dict(zip(MEANS, parts, strict=True))).withColumn("year", F.year("day")).checkpoint()
     # Of equal curves the earliest serves all later days.
-    stored = curves.groupBy("curve", "m0", "m1", "m2").agg(F.min(F.struct("day", "station_id")).alias("match"))
+    stored = curves.groupBy("curve", *MEANS).agg(F.min(F.struct("day", "station_id")).alias("match")).select(F.col("curve").alias("curve"), *MEANS, "match.*")
     first = curves.agg(F.min(F.struct("day", "station_id", "curve"))).first()[0]
-    own = with_previous(curves, ["station_id"], ["day"], "year", ["day", "curve"])
-    known = F.when(F.col("prev_day").isNotNull(), F.struct(F.col("prev_day").alias("day"), "station_id", F.col("prev_curve").alias("curve")))
+    own = with_previous(curves, ["station_id"], ["day"], "year", ["curve"])
+    known = F.col("prev_curve")
     if first is not None:
-        earliest = F.struct(F.lit(first["day"]).alias("day"), F.lit(first["station_id"]).alias("station_id"), F.lit(first["curve"]).alias("curve"))
-        known = F.coalesce(known, F.when(F.col("day") > first["day"], earliest))
-    asked = own.select("station_id", "day", "curve", "m0", "m1", "m2", known.alias("known"))
-    asked = asked.withColumn("reach", _difference(F.col("curve"), F.col("known")["curve"]))
-    # Cells are as wide as the reach, rounded up to a power of two.
-    level = F.greatest(F.ceil(F.log2(F.col("reach") + 1e-9)), F.lit(-10)).cast("int")
-    asked = asked.withColumn("level", level).checkpoint()
-    levels = [r.level for r in asked.filter("level is not null").select("level").distinct().collect()]
-    at = lambda c, step=0: (F.floor(F.col(c) / F.pow(F.lit(2.0), F.col("level"))) + step).cast("long")
-    near = lambda c: F.explode(F.array(*[at(c, s) for s in (-1, 0, 1)])).alias(f"c{c[1]}")
-    probes = asked.filter("level is not null")
-    for c in ("m0", "m1", "m2"):
-        probes = probes.select("*", near(c))
-    used = F.explode(F.array(*map(F.lit, levels)).cast("array<int>")).alias("level")
-    placed = stored.select("*", used).select("level", *[at(f"m{i}").alias(f"c{i}") for i in range(3)], "match", F.col("curve").alias("other"), *[F.col(f"m{i}").alias(f"o{i}") for i in range(3)])
-    pairs = probes.join(placed, ["level", "c0", "c1", "c2"]).filter(F.col("match")["day"] < F.col("day"))
-    apart = sum(((F.col(f"m{i}") - F.col(f"o{i}")) * (F.col(f"m{i}") - F.col(f"o{i}")) for i in range(3)), start=F.lit(0.0))
-    pairs = pairs.filter(apart <= F.col("reach") * F.col("reach") * (1 + 1e-9) + 1e-12).withColumn("difference", _difference(F.col("curve"), F.col("other")))
-    best = pairs.groupBy("station_id", "day").agg(F.min(F.struct("difference", "match")).alias("best"))
+        known = F.coalesce(known, F.when(F.col("day") > first["day"], F.lit(first["curve"])))
+    near = _first_matches(curves).select("station_id", "day", "difference")
+    asked = own.join(near, ["station_id", "day"], "left").withColumn("reach", F.least("difference", _difference(F.col("curve"), known)))
+    asked = asked.select("station_id", "day", "curve", *MEANS, "reach").checkpoint()
+    best = _best_matches(asked.filter("reach is not null"), stored).groupBy("station_id", "day")
+    best = best.agg(F.min(F.struct("difference", "match_day", "match_station_id")).alias("best"))
     found = asked.select("station_id", "day").join(best, ["station_id", "day"], "left")
-    match = F.col("best")["match"]
     return found.select(
-        "station_id", "day", match["station_id"].alias("match_station_id"), match["day"].alias("match_day"), F.col("best")["difference"].alias("difference_c")
+        "station_id", "day", "best.match_station_id", "best.match_day", F.col("best")["difference"].alias("difference_c")
     )
