@@ -2,8 +2,8 @@
 
 A Bradley-Terry model gives each document a score linear in its text
 features; the chance that one document is preferred to another is the logistic
-function of their score difference.  The weights come from pairs of labelled
-documents, one good and one poor.  The threshold is a quantile of the labelled scores.
+function of their score difference.  The weights come from all pairs of labelled
+documents, one good and one poor.  The threshold is a quantile of all labelled scores.
 """
 
 import math
@@ -16,10 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strato.llm.labelled import labelled_sample
+from strato.llm.labelled import document_labels
+from strato.operators.numbering import in_order
+from strato.plans.joins import sized_join
+from strato.plans.workspace import shared_folder
 
-PER_CLASS = 4_000
-PAIRS = 100_000
+#: Documents whose scores lie in one step of this width count as equal when pairs are weighed.
+STEP = 1 / 16
 #: The score from which a document counts as good.
 GOOD = 0.7
 
@@ -73,48 +76,88 @@ class PairwiseRanking:
         return 1 / (1 + np.exp(-shifted))
 
 
-def fit_ranking(x: np.ndarray, good: np.ndarray, quantile: float, pairs: int = PAIRS, ridge: float = 1e-3) -> PairwiseRanking:
-    """Logistic loss on feature differences of ``pairs`` random pairs, minimised by Newton steps.
+def _sums(rows: DataFrame, model: PairwiseRanking) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For poor and for good documents, the steps of the scores that occur and the sums over the documents of each.
 
-    ``quantile`` is the share of documents to be rejected.
+    With z for a document's standardised features and a leading 1, the sums are those of z zᵀ.
     """
-    mean, scale = x.mean(0), x.std(0) + 1e-9
-    model = PairwiseRanking(mean, scale, np.zeros(x.shape[1]))
-    z = (x - mean) / scale
-    if good.all() or not good.any():
-        model.threshold = 0.0 if good.all() else 1.0
+    k = len(model.weights) + 1
+    upper = np.triu_indices(k)
+    names = [f"s{i}" for i in range(len(upper[0]))]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            x = batch.column("x").flatten().to_numpy().reshape(-1, k - 1)
+            z = np.hstack([np.ones((len(x), 1)), (x - model.mean) / model.scale])
+            at = np.stack([batch.column("label").to_numpy(), np.floor(np.clip(model.rank(x), -60, 60) / STEP)], 1).astype(int)
+            for key in np.unique(at, axis=0):
+                own = z[(at == key).all(1)]
+                found[tuple(key.tolist())] = found.get(tuple(key.tolist()), 0) + (own.T @ own)[upper]
+        table = np.array([[*key, *values] for key, values in found.items()]).reshape(-1, len(names) + 2)
+        yield pa.RecordBatch.from_arrays([*(pa.array(c.astype(int)) for c in table.T[:2]), *map(pa.array, table.T[2:])], ["label", "step", *names])
+
+    schema = ", ".join(["label long", "step long", *(f"{n} double" for n in names)])
+    table = np.array(rows.mapInArrow(sums, schema).groupBy("label", "step").agg(*[F.sum(n) for n in names]).collect(), float)
+    table = table.reshape(-1, len(names) + 2)
+    full = np.zeros((len(table), k, k))
+    full[:, upper[0], upper[1]] = full[:, upper[1], upper[0]] = table[:, 2:]
+    return [(table[table[:, 0] == label, 1] * STEP, full[table[:, 0] == label]) for label in (0, 1)]
+
+
+def fit_ranking(rows: DataFrame, ridge: float = 1e-3) -> PairwiseRanking:
+    """Logistic loss on the feature differences of all pairs of a good and a poor document, minimised by Newton steps.
+
+    ``rows`` has the features ``x`` and the ``label`` of each document, and is read once for each step.  The threshold
+    rejects as many documents as are poor.
+    """
+    k = len(features(""))
+    model = PairwiseRanking(np.zeros(k), np.ones(k), np.zeros(k))
+    (_, poor), (_, good) = _sums(rows, model)
+    total = poor.sum(0) + good.sum(0)
+    n_poor, n_good = (int(c[:, 0, 0].sum()) for c in (poor, good))
+    if not n_poor or not n_good:
+        model.threshold = 1.0 if n_poor else 0.0
         return model
-    random = np.random.default_rng(7)
-    d = z[random.choice(np.flatnonzero(good), pairs)] - z[random.choice(np.flatnonzero(~good), pairs)]
+    model.mean = total[0, 1:] / total[0, 0]
+    spread = np.diag(total)[1:] / total[0, 0] - model.mean**2
+    model.scale = np.sqrt(np.where(spread > 1e-12, spread, 1.0))
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(d @ model.weights, -30, 30)))
-        slope = d.T @ (p - 1) / pairs + ridge * model.weights
-        curve = (d * (p * (1 - p))[:, None]).T @ d / pairs + ridge * np.eye(len(slope))
-        step = np.linalg.solve(curve, slope)
+        (low, poor), (high, good) = _sums(rows, model)
+        # Every step of good scores against every step of poor ones, weighed by their documents.
+        p = 1 / (1 + np.exp(-np.clip(high[:, None] - low, -30, 30)))
+        (n, x), (m, y) = ((c[:, 0, 0], c[:, 0, 1:]) for c in (good, poor))
+        pairs, q = n_good * n_poor, p * (1 - p)
+        slope = (m @ (1 - p).T @ -x + n @ (1 - p) @ y) / pairs + ridge * model.weights
+        across = x.T @ q @ y
+        within = np.tensordot(q @ m, good[:, 1:, 1:], 1) + np.tensordot(n @ q, poor[:, 1:, 1:], 1)
+        step = np.linalg.solve((within - across - across.T) / pairs + ridge * np.eye(k), slope)
         model.weights = model.weights - step
-        if np.abs(step).max() < 1e-8:
+        if np.abs(step).max() < 1e-3:
             break
-    # Classes are sampled apart, so each document weighs as much as its class is frequent.
-    ranks = model.rank(x)
-    weight = np.where(good, (1 - quantile) / good.sum(), quantile / (~good).sum())
-    order = np.argsort(ranks)
-    last_rejected = int(np.searchsorted(np.cumsum(weight[order]), quantile - 1e-9))
-    model.threshold = float(ranks[order][last_rejected : last_rejected + 2].mean())
+    around = in_order(rows.select(_ranks(F.col("x"), model).alias("rank")), ["rank"]).filter(F.col("place").isin(n_poor - 1, n_poor))
+    model.threshold = float(around.agg(F.avg("rank")).first()[0])
     return model
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> PairwiseRanking:
-    """Learn from ``labels`` (doc_id, quality), of at most ``per_class`` documents of each class.
+def _ranks(x: Column, model: PairwiseRanking) -> Column:
+    @F.arrow_udf("double")
+    def ranks(x: pa.Array) -> pa.Array:
+        return pa.array(model.rank(x.flatten().to_numpy().reshape(len(x), -1)) if len(x) else [], pa.float64())
+
+    return ranks(x)
+
+
+def train_quality(docs: DataFrame, labels: DataFrame) -> PairwiseRanking:
+    """Learn from ``labels`` (doc_id, quality), of every labelled document with a text.
 
-    Documents are rejected at the share of poor ones among all labels.  Where all labels
+    As many documents are rejected as are poor.  Where all labels
     are of one class, every document counts to it; without labels all get the threshold score.
     """
-    x = labelled_sample(docs, labels, "quality", per_class).select(text_features(F.col("text")).alias("x"), "label").collect()
-    poor = labels.agg(F.avg(1 - F.col("quality"))).first()[0]
-    if not x:
-        k = len(features(""))
-        return PairwiseRanking(np.zeros(k), np.ones(k), np.zeros(k))
-    return fit_ranking(np.array([r[0] for r in x]), np.array([r[1] == 1 for r in x]), poor)
+    shared_folder(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").alias("_id"), "text").dropna()
+    known = sized_join(texts, document_labels(labels, "quality"), ["_id"]).select("_id", "label", text_features(F.col("text")).alias("x"))
+    return fit_ranking(known.groupBy("_id", "label").agg(F.min("x").alias("x")).select("x", "label").checkpoint())
 
 
 def text_features(text: Column) -> Column:

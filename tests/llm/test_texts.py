@@ -248,3 +248,17 @@ def test_classifiers_without_labels(spark):
     quality, toxic = quality_ranking.train_quality(docs, labels), toxicity.train_toxicity(docs, labels)
     scored = docs.select(quality_ranking.quality_score(F.col("text"), quality).alias("q"), toxicity.toxicity_score(F.col("text"), toxic).alias("t")).collect()
     assert all(abs(r.q - quality_ranking.GOOD) < 1e-9 and r.t < 0.5 for r in scored)
+
+
+def test_quality_is_learnt_from_all_pairs(spark):
+    r = np.random.default_rng(2)
+    k = len(quality_ranking.features(""))
+    good = r.random(900) < 0.6
+    x = r.normal(size=(900, k)) + good[:, None] * np.linspace(0, 0.6, k)
+    rows = spark.createDataFrame([(v, int(g)) for v, g in zip(x.tolist(), good)], "x array<double>, label int")
+    model = quality_ranking.fit_ranking(rows.repartition(3))
+    z = (x - x.mean(0)) / x.std(0)
+    d = (z[good][:, None] - z[~good]).reshape(-1, k)
+    slope = -(d / (1 + np.exp(d @ model.weights))[:, None]).mean(0) + 1e-3 * model.weights
+    assert np.abs(slope).max() < 1e-3
+    assert (model.rank(x) < model.threshold).sum() == (~good).sum()
