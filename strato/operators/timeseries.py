@@ -98,23 +98,34 @@ def observation_gaps(df: DataFrame, gap_seconds: int = 3 * SECONDS_PER_HOUR) ->
 def rolling_24h_temperature(df: DataFrame, window_seconds: int = DAY) -> DataFrame:
     """Each observation with its city's mean temperature and count over (t - 24 h, t].
 
-    Rows are keyed by (city, event_time).  Every row is placed in its own day
-    bucket and, as context, in the next day's, so a range window within a
-    (city, day) bucket sees the whole preceding 24 hours.  That doubles the
-    rows but splits a hot city into one task per day.
+    Rows are keyed by (city, event_time).  Time is cut into buckets as long as the window, so each window is the
+    beginning of its row's bucket and the end of the bucket before.  The rows of that one are placed in the bucket too, a
+    window's length later: those that still count then come after the row.  Both parts are running
+    sums, so a busy city costs no more for each row than a quiet one, and is split into one task per bucket.
     """
     if window_seconds > DAY:
         raise ValueError("window_seconds may not exceed one day")
-    base = df.select("city", "event_time", "temperature_c", time_bucket("event_time").alias("_b"))
-    both = base.withColumn("_own", F.lit(True)).unionByName(
-        base.withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False))
-    )
-    span = window_seconds * 1_000_000 - 1
-    w = Window.partitionBy("city", "_b").orderBy(F.unix_micros("event_time")).rangeBetween(-span, 0)
-    out = both.withColumn("mean_24h_c", F.avg("temperature_c").over(w)).withColumn(
-        "count_24h", F.count("*").over(w)
+    base = df.select("city", "event_time", "temperature_c", time_bucket("event_time", window_seconds).alias("_b"), F.unix_micros("event_time").alias("_t"), F.lit(True).alias("_own"))
+    earlier = base.withColumns({"_b": F.col("_b") + 1, "_t": F.col("_t") + window_seconds * 1_000_000, "_own": F.lit(False)})
+    bucket = Window.partitionBy("city", "_b")
+    upto = bucket.orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
+    after = bucket.orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, -1)
+    value = lambda own: F.when(F.col("_own") == own, F.col("temperature_c"))
+    rows = lambda own: F.count(F.when(F.col("_own") == own, 1))
+    out = base.unionByName(earlier)
+    for part, own, window in (("upto", True, upto), ("after", False, after)):
+        out = out.withColumns(
+            {f"_sum_{part}": F.sum(value(own)).over(window), f"_known_{part}": F.count(value(own)).over(window), f"_rows_{part}": rows(own).over(window)}
+        )
+    known = F.col("_known_upto") + F.col("_known_after")
+    total = F.coalesce("_sum_upto", F.lit(0.0)) + F.coalesce("_sum_after", F.lit(0.0))
+    return out.filter("_own").select(
+        "city",
+        "event_time",
+        "temperature_c",
+        F.when(known > 0, total / known).alias("mean_24h_c"),
+        (F.col("_rows_upto") + F.col("_rows_after")).alias("count_24h"),
     )
-    return out.filter("_own").select("city", "event_time", "temperature_c", "mean_24h_c", "count_24h")
 
 
 def rain_spells(df: DataFrame, max_gap_seconds: int = 3 * SECONDS_PER_HOUR) -> DataFrame:
